@@ -1,0 +1,95 @@
+"""The search index kept as an append-only log of document versions in the shared folder.
+
+Layout under the index root::
+
+    log/batch=<n>/   documents written by batch n (version n, indexed_at)
+    cursors/<n>/     per-source high-water marks saved after batch n
+    rejects/<n>/     documents refused by the strict mapping in batch n
+    _LOAD_COMPLETE   marker written after a full load has written every document
+
+An upsert appends a batch; the current index is the greatest version per id.
+Writing batch ``n`` again replaces exactly that batch, so a retried or replayed
+write leaves the index unchanged, and no write ever replaces a folder that a
+concurrent reader is using for another batch.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from docfold.operators.documents import DOCUMENT_COLUMNS
+from docfold.operators.index import latest_document_versions
+from docfold.session import path_exists, touch
+from docfold.sources.catalog import TABLE_SCHEMAS
+
+LOAD_MARKER = "_LOAD_COMPLETE"
+
+
+class IndexStore:
+    """Versioned document log plus cursor snapshots under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # ---- paths and listing
+    def _list(self, sub: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{sub}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+
+    def batches(self) -> list[int]:
+        nums = [int(m.group(1)) for n in self._list("log") if (m := re.fullmatch(r"batch=(\d+)", n))]
+        return sorted(nums)
+
+    def next_batch(self) -> int:
+        existing = self.batches()
+        return (existing[-1] + 1) if existing else 1
+
+    # ---- documents
+    def write_batch(self, docs: DataFrame, batch: int) -> None:
+        """Write (or rewrite) batch ``batch`` of documents with its version and time."""
+        (docs.select(*DOCUMENT_COLUMNS)
+         .withColumn("version", F.lit(batch).cast("long"))
+         .withColumn("indexed_at", F.current_timestamp().cast("timestamp_ntz"))
+         .write.mode("overwrite").parquet(f"{self.root}/log/batch={batch}"))
+
+    def log(self) -> DataFrame:
+        if not self.batches():
+            return self.spark.createDataFrame([], TABLE_SCHEMAS["movie_index"])
+        return (self.spark.read.parquet(f"{self.root}/log")
+                .select(*[f.name for f in TABLE_SCHEMAS["movie_index"].fields]))
+
+    def current(self) -> DataFrame:
+        """The current index: greatest version per id."""
+        return latest_document_versions(self.log())
+
+    def batch_documents(self, batch: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/log/batch={batch}").select(*DOCUMENT_COLUMNS)
+
+    # ---- load completion
+    def load_complete(self) -> bool:
+        return path_exists(self.spark, f"{self.root}/{LOAD_MARKER}")
+
+    def mark_load_complete(self) -> None:
+        touch(self.spark, f"{self.root}/{LOAD_MARKER}")
+
+    # ---- cursors and rejects
+    def save_cursors(self, marks: DataFrame, batch: int) -> None:
+        (marks.select("source", "high_water", F.current_timestamp().cast("timestamp_ntz").alias("saved_at"))
+         .write.mode("overwrite").parquet(f"{self.root}/cursors/{batch}"))
+
+    def cursors(self) -> DataFrame | None:
+        saved = sorted(int(n) for n in self._list("cursors") if n.isdigit())
+        if not saved:
+            return None
+        return self.spark.read.parquet(f"{self.root}/cursors/{saved[-1]}")
+
+    def save_rejects(self, rejects: DataFrame, batch: int) -> None:
+        rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/{batch}")
