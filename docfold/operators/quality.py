@@ -201,7 +201,8 @@ def source_integrity_check(cat: Catalog) -> DataFrame:
                  .join(films, gfw.film_work_id == films._fid, "left"))
     film_links = (pfw.select(F.col("film_work_id").alias("id"), F.lit(False).alias("genre_link"))
                   .unionByName(gfw.select(F.col("film_work_id").alias("id"), F.lit(True).alias("genre_link")))
-                  .groupBy("id").agg(F.bool_or("genre_link").alias("has_genre")))
+                  .groupBy("id").agg(F.bool_or("genre_link").alias("has_genre"),
+                                     F.bool_or(~F.col("genre_link")).alias("has_people")))
     film_checked = cat.film_work.select("id").join(film_links, "id", "left")
     entity_ts = None
     for name in ("film_work", "person", "genre"):
@@ -222,7 +223,7 @@ def source_integrity_check(cat: Catalog) -> DataFrame:
                 repeated_genre_link=F.sum(F.col("count") - 1)),
         _counts(film_checked,
                 film_without_genre=_sum_flag(~F.coalesce(F.col("has_genre"), F.lit(False))),
-                film_without_people=_sum_flag(F.col("has_genre").isNull())),
+                film_without_people=_sum_flag(~F.coalesce(F.col("has_people"), F.lit(False)))),
         _counts(entity_ts, null_updated_at=_sum_flag(F.col("updated_at").isNull())),
     ]
     out = parts[0]
