@@ -98,7 +98,8 @@ class FileTransport:
 
 
 _SEND_SCHEMA = T.StructType([
-    T.StructField("request_id", T.StringType()), T.StructField("documents", T.IntegerType()),
+    T.StructField("request_id", T.LongType()), T.StructField("ids", T.ArrayType(T.StringType())),
+    T.StructField("documents", T.IntegerType()),
     T.StructField("bytes", T.LongType()), T.StructField("status_code", T.IntegerType()),
     T.StructField("body", T.StringType())])
 
@@ -107,14 +108,21 @@ def bulk_send(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_IN
               batch_size: int = BULK_BATCH_SIZE, attempt: int = 1) -> DataFrame:
     """Send documents in requests of at most ``batch_size`` and return each response.
 
-    Output: ``request_id, documents, bytes, status_code, body`` (the response
-    body).  Each request body is action and document lines ending in a
-    newline.  The transport is called as ``transport(body, ids, attempt)``
+    Output: ``request_id, ids, documents, bytes, status_code, body`` (the
+    response body).  Requests are numbered within each task: the id is the
+    partition index times 2^26 plus the request's sequence number.  Each
+    request body is action and document lines ending in a newline.  Sending
+    is a side effect of evaluating the result, so write the result once
+    (re-evaluation re-sends, which an index upsert by id tolerates).  The transport is called as ``transport(body, ids, attempt)``
     and returns ``(status_code, response_body)``.
     """
     encoded = bulk_ndjson(docs, index_name)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        base = TaskContext.get().partitionId() << 26
+        sequence = [0]
         buf_ids: list[str] = []
         buf_lines: list[str] = []
         out = []
@@ -122,7 +130,9 @@ def bulk_send(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_IN
         def flush():
             body = "".join(buf_lines)
             status, response = transport(body, list(buf_ids), attempt)
-            out.append((uuid.uuid4().hex, len(buf_ids), len(body.encode("utf-8")), int(status), response))
+            out.append((base + sequence[0], list(buf_ids), len(buf_ids), len(body.encode("utf-8")),
+                        int(status), response))
+            sequence[0] += 1
             buf_ids.clear()
             buf_lines.clear()
 

@@ -5,6 +5,7 @@ Layout under the index root::
     log/batch=<n>/   documents written by batch n (version n, indexed_at)
     cursors/<n>/     per-source high-water marks saved after batch n
     rejects/<n>/     documents refused by the strict mapping in batch n
+    _mapping.json    the declared strict mapping, written when the index is created
     _LOAD_COMPLETE   marker written after a full load has written every document
 
 An upsert appends a batch; the current index is the greatest version per id.
@@ -15,6 +16,7 @@ concurrent reader is using for another batch.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from docfold.session import path_exists, touch
 from docfold.sources.catalog import TABLE_SCHEMAS
 
 LOAD_MARKER = "_LOAD_COMPLETE"
+MAPPING_FILE = "_mapping.json"
 
 
 class IndexStore:
@@ -73,6 +76,17 @@ class IndexStore:
     def batch_documents(self, batch: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/log/batch={batch}").select(*DOCUMENT_COLUMNS)
 
+    # ---- creation
+    def exists(self) -> bool:
+        return path_exists(self.spark, f"{self.root}/{MAPPING_FILE}")
+
+    def create_if_absent(self, mapping: dict) -> bool:
+        """Declare the index with ``mapping`` unless it exists; True when created."""
+        if self.exists():
+            return False
+        touch(self.spark, f"{self.root}/{MAPPING_FILE}", json.dumps(mapping, indent=2, ensure_ascii=False))
+        return True
+
     # ---- load completion
     def load_complete(self) -> bool:
         return path_exists(self.spark, f"{self.root}/{LOAD_MARKER}")

@@ -20,8 +20,10 @@ from docfold.operators.changes import advance_cursors, affected_films
 from docfold.operators.changes import read_marks
 from docfold.operators.documents import DOCUMENT_COLUMNS, full_documents, incremental_documents
 from docfold.operators.index import missing_from_index
-from docfold.operators.validation import strict_mapping_rejects
+from docfold.operators.bulk import bulk_reject_report, bulk_send, unparsable_responses
+from docfold.operators.validation import INDEX_MAPPING, document_from_body, mapping_verdict, validate_submissions
 from docfold.plans.index_store import IndexStore
+from docfold.session import cut_lineage
 from docfold.sources.catalog import Catalog
 
 FULL_LOAD_BATCH = 0
@@ -34,10 +36,14 @@ def source_marks(cat: Catalog) -> DataFrame:
 
 
 def _write_checked(store: IndexStore, docs: DataFrame, batch: int) -> None:
-    rejects = strict_mapping_rejects(docs)
-    store.save_rejects(rejects, batch)
-    good = docs.join(store.spark.read.parquet(f"{store.root}/rejects/{batch}").select("id"), "id", "left_anti")
-    store.write_batch(good, batch)
+    """Write the documents that pass the strict mapping; save the others as rejects.
+
+    The documents are built once: they are materialized with their verdict
+    in the shared checkpoint folder, then split into the two writes.
+    """
+    checked = cut_lineage(mapping_verdict(docs))
+    store.save_rejects(checked.where(F.col("reason").isNotNull()).select("id", "body", "reason"), batch)
+    store.write_batch(checked.where(F.col("reason").isNull()), batch)
 
 
 def full_index_load(cat: Catalog, store: IndexStore) -> DataFrame:
@@ -48,6 +54,7 @@ def full_index_load(cat: Catalog, store: IndexStore) -> DataFrame:
     current index documents.
     """
     if not store.load_complete():
+        store.create_if_absent(INDEX_MAPPING)
         marks = source_marks(cat)
         marks = cat.spark.createDataFrame(marks.collect(), marks.schema)  # three rows, fixed before the read
         _write_checked(store, full_documents(cat), FULL_LOAD_BATCH)
@@ -64,6 +71,7 @@ def resume_interrupted_load(cat: Catalog, store: IndexStore, log: DataFrame | No
     """
     if store.load_complete():
         return cat.spark.createDataFrame([], full_documents(cat).schema)
+    store.create_if_absent(INDEX_MAPPING)
     current_log = log if log is not None else store.log()
     missing = missing_from_index(full_documents(cat), current_log)
     batch = store.next_batch()
@@ -87,9 +95,44 @@ def incremental_refresh(cat: Catalog, store: IndexStore, cursors: DataFrame | No
     marks = read_marks(cursor_table)
     advanced = advance_cursors(cat, cursor_table)
     new_marks = cat.spark.createDataFrame(advanced.collect(), advanced.schema)  # three rows
-    affected = affected_films(cat, marks).select("id")
+    # The id set restricts three scans; materialize it once instead of re-deriving it per scan.
+    affected = cut_lineage(affected_films(cat, marks).select("id"))
     docs = incremental_documents(cat, affected)
     batch = store.next_batch()
     _write_checked(store, docs, batch)
     store.save_cursors(new_marks.select("source", F.coalesce("high_water", "old_mark").alias("high_water")), batch)
     return store.batch_documents(batch)
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` (never over an existing one) and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def store_submission_verdicts(submissions: DataFrame, root: str) -> DataFrame:
+    """Validate submissions; write accepted documents keyed by body id and a quarantine table.
+
+    ``<root>/accepted``: the typed document of each valid submission with its
+    submission id; ``<root>/quarantine``: rejected submissions with their
+    reason.  Returns the verdict per distinct submission.
+    """
+    checked = cut_lineage(validate_submissions(submissions))
+    accepted = checked.where(F.col("valid")).select(
+        "submission_id", "film_work_id", "submitted_at", document_from_body(F.col("body")).alias("d"))
+    write_table(accepted.select("submission_id", "film_work_id", "submitted_at", "d.*"), f"{root}/accepted")
+    write_table(checked.where(~F.col("valid")).select("submission_id", "film_work_id", "source", "submitted_at",
+                                                      "body", "reason"), f"{root}/quarantine")
+    return checked.select("submission_id", "film_work_id", "valid", "reason")
+
+
+def store_bulk_rejects(responses: DataFrame, root: str) -> DataFrame:
+    """Write the reject table and quarantine unparsable bodies; return the rejects."""
+    write_table(unparsable_responses(responses), f"{root}/quarantine")
+    return write_table(bulk_reject_report(responses), f"{root}/rejects")
+
+
+def send_in_batches(docs: DataFrame, transport, root: str, batch_size: int = 200) -> DataFrame:
+    """Send documents in bulk requests, store each request's response, return (id, batch)."""
+    sent = write_table(bulk_send(docs, transport, batch_size=batch_size), f"{root}/responses")
+    return sent.select(F.explode("ids").alias("id"), F.col("request_id").alias("batch"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docfold.operators import analysis, bulk, changes, documents, feed, index, quality, stats, validation
 from docfold.plans import jobs
 from docfold.plans.index_store import IndexStore
-from docfold.session import run_dir
+from docfold.session import cut_lineage, run_dir
 from docfold.sources.catalog import Catalog
 from docfold.streaming import feeds
 
@@ -185,8 +185,10 @@ def latest_document_versions(spark: SparkSession, base: str) -> DataFrame:
 def upsert_index(spark: SparkSession, base: str) -> DataFrame:
     """The index after upserting the rebuilt documents of the affected films."""
     cat = _cat(spark, base)
-    delta = documents.canonical_documents(cat, changes.affected_films(cat, _marks(cat)).select("id"))
-    return index.upsert(index.latest_document_versions(cat.movie_index), delta)
+    affected = cut_lineage(changes.affected_films(cat, _marks(cat)).select("id"))
+    delta = documents.canonical_documents(cat, affected)
+    snapshot = index.upsert(index.latest_document_versions(cat.movie_index), delta)
+    return jobs.write_table(snapshot, run_dir(spark, "index-snapshot"))
 
 
 def stale_index_docs(spark: SparkSession, base: str) -> DataFrame:
@@ -218,8 +220,10 @@ def document_field_changes(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- bulk
 
 def bulk_batches(spark: SparkSession, base: str) -> DataFrame:
-    """First-load documents assigned to requests of at most 200."""
-    return bulk.bulk_batches(documents.full_documents(_cat(spark, base)))
+    """Send every first-load document in requests of at most 200; the request of each document."""
+    root = run_dir(spark, "bulk-batches")
+    return jobs.send_in_batches(documents.full_documents(_cat(spark, base)),
+                                bulk.FileTransport(f"{root}/requests"), root)
 
 
 def bulk_ndjson_export(spark: SparkSession, base: str) -> DataFrame:
@@ -237,7 +241,7 @@ def bulk_send(spark: SparkSession, base: str) -> DataFrame:
 
 def bulk_reject_report(spark: SparkSession, base: str) -> DataFrame:
     """Rejected items of every bulk response."""
-    return bulk.bulk_reject_report(_cat(spark, base).bulk_responses)
+    return jobs.store_bulk_rejects(_cat(spark, base).bulk_responses, run_dir(spark, "bulk-rejects"))
 
 
 def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -253,7 +257,7 @@ def pending_resend(spark: SparkSession, base: str) -> DataFrame:
 def resend_until_accepted(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild and resend the pending films' documents until accepted or given up."""
     cat = _cat(spark, base)
-    pending = bulk.pending_resend(cat.bulk_responses).select(F.col("film_id").alias("id"))
+    pending = cut_lineage(bulk.pending_resend(cat.bulk_responses).select(F.col("film_id").alias("id")))
     docs = documents.canonical_documents(cat, pending)
     return bulk.resend_until_accepted(docs, bulk.FileTransport(run_dir(spark, "resend")))
 
@@ -262,7 +266,7 @@ def resend_until_accepted(spark: SparkSession, base: str) -> DataFrame:
 
 def submission_validation(spark: SparkSession, base: str) -> DataFrame:
     """Strict-mapping verdict per distinct submission."""
-    return validation.submission_validation(_cat(spark, base).doc_submissions)
+    return jobs.store_submission_verdicts(_cat(spark, base).doc_submissions, run_dir(spark, "submissions"))
 
 
 def latest_valid_submission(spark: SparkSession, base: str) -> DataFrame:
@@ -273,7 +277,8 @@ def latest_valid_submission(spark: SparkSession, base: str) -> DataFrame:
 def apply_submissions(spark: SparkSession, base: str) -> DataFrame:
     """The index after upserting the latest valid submitted documents."""
     cat = _cat(spark, base)
-    return validation.apply_submissions(index.latest_document_versions(cat.movie_index), cat.doc_submissions)
+    snapshot = validation.apply_submissions(index.latest_document_versions(cat.movie_index), cat.doc_submissions)
+    return jobs.write_table(snapshot, run_dir(spark, "index-snapshot"))
 
 
 def submission_source_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -285,7 +290,7 @@ def submission_source_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def source_integrity_check(spark: SparkSession, base: str) -> DataFrame:
     """Defect counts of the catalogue tables."""
-    return quality.source_integrity_check(_cat(spark, base))
+    return jobs.write_table(quality.source_integrity_check(_cat(spark, base)), run_dir(spark, "integrity"))
 
 
 def dangling_links(spark: SparkSession, base: str) -> DataFrame:
