@@ -73,3 +73,45 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, name: str,
     return (local.join(prefix, "_part", "inner")
             .withColumn(name, F.greatest("_before", "_lmax"))
             .drop("_part", "_ord", "_before", "_lmax"))
+
+
+def session_numbers(df: DataFrame, key_cols: list[str], time_col: str, tie_cols: list[str],
+                    gap_seconds: int, name: str = "session", num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: a session number, new whenever a key's next event is ``gap_seconds`` or more later.
+
+    Rows are range-partitioned on ``(keys, time, ties)``, so one key with a
+    large share of all rows is spread over many tasks.  Each row compares
+    itself with its predecessor in that order: inside its partition, or the
+    last row of the previous non-empty partition (from a one-row-per-
+    partition summary).  Session numbers are running counts of session
+    starts, offset by the starts in earlier partitions, so they are unique
+    across the whole input and constant within a session.
+    """
+    order = [*key_cols, time_col, *tie_cols]
+    t = F.unix_micros(F.col(time_col).cast("timestamp"))
+    ranged = (df.repartitionByRange(_partitions(df, num_partitions), *order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_t", t))
+    ranged = cut_lineage(ranged)
+    in_part = Window.partitionBy("_part").orderBy(*order)
+    prev = F.struct(*[F.col(k) for k in key_cols], F.col("_t").alias("_t"))
+    local = ranged.withColumn("_prev", F.lag(prev).over(in_part))
+
+    last = ranged.groupBy("_part").agg(F.max_by(prev, F.struct(*order)).alias("_last"))
+    earlier = Window.orderBy("_part")
+    carry = last.select("_part", F.lag("_last").over(earlier).alias("_carry"))  # one row per partition
+    joined = local.join(carry, "_part", "left")
+    before = F.coalesce(F.col("_prev"), F.col("_carry"))
+    same_key = F.lit(True)
+    for k in key_cols:
+        same_key = same_key & before[k].eqNullSafe(F.col(k))
+    starts = (before.isNull() | ~same_key | (F.col("_t") - before["_t"] >= gap_seconds * 1_000_000)).cast("long")
+    flagged = joined.withColumn("_start", starts)
+
+    counts = flagged.groupBy("_part").agg(F.sum("_start").alias("_n"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    running = F.sum("_start").over(in_part.rowsBetween(Window.unboundedPreceding, 0))
+    return (flagged.withColumn("_local", running).join(offsets, "_part", "left")
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_part", "_t", "_prev", "_carry", "_start", "_local", "_offset"))

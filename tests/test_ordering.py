@@ -28,3 +28,30 @@ def test_prior_max(spark):
     for i, r, _ in rows:
         earlier = [v for _, r2, v in rows if r2 < r]
         assert got[i] == (max(earlier) if earlier else None)
+
+
+def test_session_numbers_match_session_window(spark, odd_dir):
+    from docfold.operators import feed
+    from docfold.sources.catalog import Catalog
+    from tests.compare import assert_same_rows
+
+    changes = Catalog(spark, odd_dir).entity_changes
+    assert_same_rows(feed.edit_bursts(changes).collect(),
+                     feed.edit_bursts_by_session_window(changes).collect(), "edit_bursts")
+
+
+def test_session_numbers_hot_key_across_partitions(spark):
+    base = dt.datetime(2021, 1, 1)
+    # One busy key with gaps of 10 and 40 minutes alternating, spread over many partitions.
+    times, t = [], base
+    for i in range(300):
+        times.append(t)
+        t += dt.timedelta(minutes=10 if i % 3 else 40)
+    rows = [("k", i, ts) for i, ts in enumerate(times)] + [("z", 1000, base)]
+    df = spark.createDataFrame(rows, "key string, seq int, t timestamp_ntz")
+    from docfold.operators.ordering import session_numbers
+
+    got = session_numbers(df, ["key"], "t", ["seq"], 1800, "s", num_partitions=7).collect()
+    expected = 1 + sum(1 for a, b in zip(times, times[1:]) if b - a >= dt.timedelta(minutes=30))
+    assert len({r["s"] for r in got if r["key"] == "k"}) == expected
+    assert len({r["s"] for r in got}) == expected + 1
