@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docfold.functions.time import ntz_micros
 from docfold.session import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -60,7 +61,7 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, name: str,
     ``order_col`` is a timestamp; rows sharing it never see each other.
     Null when no earlier row exists.
     """
-    order_micros = F.unix_micros(F.col(order_col).cast("timestamp"))
+    order_micros = ntz_micros(order_col)
     ranged = (df.repartitionByRange(_partitions(df, num_partitions), order_col)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_ord", order_micros))
@@ -88,7 +89,7 @@ def session_numbers(df: DataFrame, key_cols: list[str], time_col: str, tie_cols:
     across the whole input and constant within a session.
     """
     order = [*key_cols, time_col, *tie_cols]
-    t = F.unix_micros(F.col(time_col).cast("timestamp"))
+    t = ntz_micros(time_col)
     ranged = (df.repartitionByRange(_partitions(df, num_partitions), *order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_t", t))
