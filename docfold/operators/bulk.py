@@ -105,9 +105,13 @@ _SEND_SCHEMA = T.StructType([
 
 
 def bulk_send(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_INDEX,
-              batch_size: int = BULK_BATCH_SIZE, attempt: int = 1) -> DataFrame:
+              batch_size: int = BULK_BATCH_SIZE, attempt: int = 1, max_bytes: int | None = None) -> DataFrame:
     """Send documents in requests of at most ``batch_size`` and return each response.
 
+    ``max_bytes`` also bounds a request's body size (a single larger document
+    still goes alone), which keeps requests of long descriptions within the
+    server's limit.
+
     Output: ``request_id, ids, documents, bytes, status_code, body`` (the
     response body).  Requests are numbered within each task: the id is the
     partition index times 2^26 plus the request's sequence number.  Each
@@ -125,6 +129,7 @@ def bulk_send(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_IN
         sequence = [0]
         buf_ids: list[str] = []
         buf_lines: list[str] = []
+        buf_bytes = [0]
         out = []
 
         def flush():
@@ -135,11 +140,17 @@ def bulk_send(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_IN
             sequence[0] += 1
             buf_ids.clear()
             buf_lines.clear()
+            buf_bytes[0] = 0
 
         for pdf in batches:
             for doc_id, action, document in zip(pdf["id"], pdf["action"], pdf["document"]):
+                pair = f"{action}\n{document}\n"
+                size = len(pair.encode("utf-8"))
+                if max_bytes and buf_ids and buf_bytes[0] + size > max_bytes:
+                    flush()
                 buf_ids.append(doc_id)
-                buf_lines.append(f"{action}\n{document}\n")
+                buf_lines.append(pair)
+                buf_bytes[0] += size
                 if len(buf_ids) >= batch_size:
                     flush()
             if out:

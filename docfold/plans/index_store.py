@@ -3,6 +3,7 @@
 Layout under the index root::
 
     log/batch=<n>/   documents written by batch n (version n, indexed_at)
+    snapshots/snapshot=<n>/  the whole current index as of batch n (written by ``compact``)
     cursors/<n>/     per-source high-water marks saved after batch n
     rejects/<n>/     documents refused by the strict mapping in batch n
     _mapping.json    the declared strict mapping, written when the index is created
@@ -63,11 +64,34 @@ class IndexStore:
          .withColumn("indexed_at", F.current_timestamp().cast("timestamp_ntz"))
          .write.mode("overwrite").parquet(f"{self.root}/log/batch={batch}"))
 
+    def snapshots(self) -> list[int]:
+        nums = [int(m.group(1)) for n in self._list("snapshots") if (m := re.fullmatch(r"snapshot=(\d+)", n))]
+        return sorted(nums)
+
     def log(self) -> DataFrame:
-        if not self.batches():
+        """Version rows still needed: the latest snapshot plus the batches written after it."""
+        columns = [f.name for f in TABLE_SCHEMAS["movie_index"].fields]
+        snaps = self.snapshots()
+        base = snaps[-1] if snaps else None
+        paths = [f"{self.root}/snapshots/snapshot={base}"] if base is not None else []
+        paths += [f"{self.root}/log/batch={b}" for b in self.batches() if base is None or b > base]
+        if not paths:
             return self.spark.createDataFrame([], TABLE_SCHEMAS["movie_index"])
-        return (self.spark.read.parquet(f"{self.root}/log")
-                .select(*[f.name for f in TABLE_SCHEMAS["movie_index"].fields]))
+        return self.spark.read.schema(TABLE_SCHEMAS["movie_index"]).parquet(*paths).select(*columns)
+
+    def compact(self) -> int | None:
+        """Write the current index as a snapshot at the last batch, so reads skip older batches.
+
+        Returns the batch the snapshot covers (None when there is nothing to
+        compact).  The snapshot goes to a new folder; nothing being read is
+        replaced.
+        """
+        batches = self.batches()
+        if not batches or (self.snapshots() and self.snapshots()[-1] >= batches[-1]):
+            return None
+        last = batches[-1]
+        self.current().write.mode("errorifexists").parquet(f"{self.root}/snapshots/snapshot={last}")
+        return last
 
     def current(self) -> DataFrame:
         """The current index: greatest version per id."""

@@ -80,12 +80,15 @@ def resume_interrupted_load(cat: Catalog, store: IndexStore, log: DataFrame | No
     return store.batch_documents(batch)
 
 
-def incremental_refresh(cat: Catalog, store: IndexStore, cursors: DataFrame | None = None) -> DataFrame:
+def incremental_refresh(cat: Catalog, store: IndexStore, cursors: DataFrame | None = None,
+                        compact_every: int | None = None) -> DataFrame:
     """One polling pass: rebuild and upsert every film affected since the saved cursors.
 
     Cursors come from the store when it has saved any, else from ``cursors``.
     The new marks are computed from the data before the documents are read,
-    and saved only after the documents are written.  Returns the documents
+    and saved only after the documents are written.  With ``compact_every``,
+    every n-th batch also writes a snapshot of the current index so reads
+    stay proportional to the index, not its history.  Returns the documents
     upserted by this pass.
     """
     saved = store.cursors()
@@ -101,6 +104,8 @@ def incremental_refresh(cat: Catalog, store: IndexStore, cursors: DataFrame | No
     batch = store.next_batch()
     _write_checked(store, docs, batch)
     store.save_cursors(new_marks.select("source", F.coalesce("high_water", "old_mark").alias("high_water")), batch)
+    if compact_every and batch % compact_every == 0:
+        store.compact()
     return store.batch_documents(batch)
 
 

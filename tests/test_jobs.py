@@ -82,3 +82,18 @@ def test_upsert_is_idempotent(spark, sf001):
     once = I.upsert(current, delta)
     twice = I.upsert(once, delta)
     assert rows(once) == rows(twice)
+
+
+def test_compaction_keeps_the_current_index(spark, sf001, tmp_path):
+    cat = Catalog(spark, sf001)
+    s = store(spark, tmp_path)
+    docs = D.canonical_documents(cat)
+    s.write_batch(docs.where(F.col("id") < "8"), 1)
+    s.write_batch(docs.where(F.col("id") >= "4"), 2)
+    before = rows(s.current())
+    assert s.compact() == 2 and s.compact() is None
+    assert rows(s.current()) == before
+    s.write_batch(docs.limit(5).withColumn("title", F.lit("changed")), 3)
+    current = {r["id"]: r for r in s.current().collect()}
+    assert len(current) == docs.count()
+    assert sum(1 for r in current.values() if r["title"] == "changed") == 5

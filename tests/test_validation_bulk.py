@@ -123,3 +123,10 @@ def test_batches_hold_at_most_200(spark, sf001):
     counts = B.bulk_batches(docs).groupBy("batch").count().collect()
     assert sum(r["count"] for r in counts) == docs.count()
     assert max(r["count"] for r in counts) <= 200
+
+
+def test_bulk_send_bounds_request_bytes(cat, tmp_path):
+    docs = D.canonical_documents(cat)
+    sent = B.bulk_send(docs, B.FileTransport(str(tmp_path / "bytes")), max_bytes=400).collect()
+    assert sum(r["documents"] for r in sent) == docs.count()
+    assert all(r["bytes"] <= 400 or r["documents"] == 1 for r in sent)
