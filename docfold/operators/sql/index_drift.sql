@@ -22,12 +22,12 @@ WITH cur AS (
 ), s AS (
   -- arrays as sets: sorted distinct elements, a null array as the empty set; null elements kept once
   SELECT id, title, rating, description,
-         list_sort(list_distinct(COALESCE(writers, []))) || CASE WHEN list_contains(writers, NULL) THEN [NULL] ELSE [] END AS writers,
-         list_sort(list_distinct(COALESCE(actors, []))) || CASE WHEN list_contains(actors, NULL) THEN [NULL] ELSE [] END AS actors,
-         list_sort(list_distinct(COALESCE(writers_names, []))) || CASE WHEN list_contains(writers_names, NULL) THEN [NULL] ELSE [] END AS writers_names,
-         list_sort(list_distinct(COALESCE(actors_names, []))) || CASE WHEN list_contains(actors_names, NULL) THEN [NULL] ELSE [] END AS actors_names,
-         list_sort(list_distinct(COALESCE(director, []))) || CASE WHEN list_contains(director, NULL) THEN [NULL] ELSE [] END AS director,
-         list_sort(list_distinct(COALESCE(genre, []))) || CASE WHEN list_contains(genre, NULL) THEN [NULL] ELSE [] END AS genre
+         list_sort(list_distinct(COALESCE(writers, []))) || CASE WHEN len(list_filter(COALESCE(writers, []), lambda e: e IS NULL)) > 0 THEN [NULL] ELSE [] END AS writers,
+         list_sort(list_distinct(COALESCE(actors, []))) || CASE WHEN len(list_filter(COALESCE(actors, []), lambda e: e IS NULL)) > 0 THEN [NULL] ELSE [] END AS actors,
+         list_sort(list_distinct(COALESCE(writers_names, []))) || CASE WHEN len(list_filter(COALESCE(writers_names, []), lambda e: e IS NULL)) > 0 THEN [NULL] ELSE [] END AS writers_names,
+         list_sort(list_distinct(COALESCE(actors_names, []))) || CASE WHEN len(list_filter(COALESCE(actors_names, []), lambda e: e IS NULL)) > 0 THEN [NULL] ELSE [] END AS actors_names,
+         list_sort(list_distinct(COALESCE(director, []))) || CASE WHEN len(list_filter(COALESCE(director, []), lambda e: e IS NULL)) > 0 THEN [NULL] ELSE [] END AS director,
+         list_sort(list_distinct(COALESCE(genre, []))) || CASE WHEN len(list_filter(COALESCE(genre, []), lambda e: e IS NULL)) > 0 THEN [NULL] ELSE [] END AS genre
   FROM cur
 ), r AS (
   SELECT id, title, rating, description,
