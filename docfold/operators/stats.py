@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docfold.operators.analysis import analyzed_terms, tokenize_fields
+from docfold.operators.analysis import analyze_fields
 from docfold.operators.documents import genre_links
 from docfold.sources.catalog import Catalog
 
@@ -55,7 +55,7 @@ def description_terms(cat: Catalog, films: DataFrame | None = None) -> DataFrame
                       F.array().cast("array<string>").alias("writers_names"),
                       F.array().cast("array<struct<id:string,name:string>>").alias("actors"),
                       F.array().cast("array<struct<id:string,name:string>>").alias("writers"))
-    terms = analyzed_terms(tokenize_fields(docs))
+    terms = analyze_fields(docs)
     return terms.groupBy("film_id", "term").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -396,9 +396,13 @@ def term_stems(spark: SparkSession, base: str) -> DataFrame:
     return analysis.term_stems(_tokens(spark, base))
 
 
+def _terms(spark: SparkSession, base: str) -> DataFrame:
+    return analysis.analyze_fields(documents.canonical_documents(_cat(spark, base)))
+
+
 def analyzed_terms(spark: SparkSession, base: str) -> DataFrame:
     """Index terms of the document text fields."""
-    return analysis.analyzed_terms(_tokens(spark, base))
+    return _terms(spark, base)
 
 
 def field_token_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -409,17 +413,17 @@ def field_token_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def inverted_index_build(spark: SparkSession, base: str) -> DataFrame:
     """Postings of the analyzed text fields."""
-    return analysis.inverted_index_build(analysis.analyzed_terms(_tokens(spark, base)))
+    return analysis.inverted_index_build(_terms(spark, base))
 
 
 def top_description_terms(spark: SparkSession, base: str) -> DataFrame:
     """The 100 terms found in the most descriptions."""
-    return analysis.top_description_terms(analysis.analyzed_terms(_tokens(spark, base)))
+    return analysis.top_description_terms(_terms(spark, base))
 
 
 def approx_term_document_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Estimated films per field and term."""
-    return analysis.approx_term_document_frequency(analysis.analyzed_terms(_tokens(spark, base)))
+    return analysis.approx_term_document_frequency(_terms(spark, base))
 
 
 # ---------------------------------------------------------------- jobs
