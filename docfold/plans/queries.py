@@ -407,8 +407,7 @@ def analyzed_terms(spark: SparkSession, base: str) -> DataFrame:
 
 def field_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Token and term counts per document field."""
-    tokens = _tokens(spark, base)
-    return analysis.field_token_counts(tokens, analysis.analyzed_terms(tokens))
+    return analysis.field_lengths(analysis.analyzed_tokens(documents.canonical_documents(_cat(spark, base))))
 
 
 def inverted_index_build(spark: SparkSession, base: str) -> DataFrame:
