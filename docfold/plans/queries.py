@@ -228,15 +228,16 @@ def bulk_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def bulk_ndjson_export(spark: SparkSession, base: str) -> DataFrame:
     """Bulk index request lines of every canonical document, also written as NDJSON files."""
-    encoded = bulk.bulk_ndjson(documents.canonical_documents(_cat(spark, base)))
+    encoded = cut_lineage(bulk.bulk_ndjson(documents.canonical_documents(_cat(spark, base))))
     bulk.write_ndjson(encoded, run_dir(spark, "bulk-ndjson"))
     return encoded
 
 
 def bulk_send(spark: SparkSession, base: str) -> DataFrame:
     """Deliver every first-load document in bounded requests and collect the responses."""
-    folder = run_dir(spark, "bulk-send")
-    return bulk.bulk_send(documents.full_documents(_cat(spark, base)), bulk.FileTransport(folder))
+    root = run_dir(spark, "bulk-send")
+    sent = bulk.bulk_send(documents.full_documents(_cat(spark, base)), bulk.FileTransport(f"{root}/requests"))
+    return jobs.write_table(sent, f"{root}/responses")
 
 
 def bulk_reject_report(spark: SparkSession, base: str) -> DataFrame:
