@@ -185,7 +185,7 @@ def link_only_changes(cat: Catalog, marks: Marks) -> DataFrame:
     """
     mark = marks.get("film_work")
     if mark is None:
-        return cat.film_work.select("id", F.lit(0).cast("long").alias("new_links")).limit(0)
+        return cat.spark.createDataFrame([], "id string, new_links bigint")
     new = (cat.person_film_work.select("film_work_id", "created_at")
            .unionByName(cat.genre_film_work.select("film_work_id", "created_at"))
            .where(F.col("created_at") > mark_literal(mark))
