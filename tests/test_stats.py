@@ -87,3 +87,14 @@ def test_genre_suggestions_target_films_without_genre(spark, sf001):
     rows = out.collect()
     assert rows and {r["film_id"] for r in rows} <= without
     assert all(1 <= r["rank"] <= 3 for r in rows)
+
+
+def test_term_document_frequency_within_5_percent(spark, sf001):
+    from docfold.operators import analysis
+    from docfold.operators.documents import canonical_documents
+
+    terms = analysis.analyze_fields(canonical_documents(Catalog(spark, sf001)))
+    exact = {(r["field"], r["term"]): r["doc_count"] for r in analysis.inverted_index_build(terms).collect()}
+    est = {(r["field"], r["term"]): r["doc_estimate"] for r in analysis.approx_term_document_frequency(terms).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
