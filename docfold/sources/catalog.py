@@ -9,6 +9,7 @@ columns, so Parquet column pruning and filter pushdown stay intact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NTZ = T.TimestampNTZType()
@@ -98,3 +99,35 @@ class Catalog:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         return self.table(name)
+
+
+class JdbcCatalog(Catalog):
+    """The catalogue read from a relational database through Spark's JDBC source.
+
+    ``tables`` maps table names to ``read_jdbc_table`` keyword arguments
+    (partition column and bounds, or predicates) so large tables are read by
+    many tasks; every table is checked against its declared schema after the
+    JDBC types are mapped (timestamps without time zone are cast to
+    ``timestamp_ntz``).
+    """
+
+    def __init__(self, spark: SparkSession, url: str, schema: str = "content",
+                 properties: dict | None = None, tables: dict | None = None):
+        super().__init__(spark, url)
+        self.url = url
+        self.db_schema = schema
+        self.properties = properties or {}
+        self.options = tables or {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            from docfold.sources.jdbc import read_jdbc_table
+
+            declared = TABLE_SCHEMAS[name]
+            df = read_jdbc_table(self.spark, self.url, f"{self.db_schema}.{name}",
+                                 properties=self.properties, **self.options.get(name, {}))
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
+                             else F.col(f.name) for f in declared.fields])
+            check_schema(name, df.schema, declared)
+            self._cache[name] = df
+        return self._cache[name]
