@@ -222,3 +222,26 @@ def advance_cursors(cat: Catalog, cursors: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def refresh_backlog(cat: Catalog, marks: Marks, sources: tuple[str, ...] = POLLED_SOURCES) -> DataFrame:
+    """Per polled source: rows waiting for the next poll, their oldest and newest save time.
+
+    ``lag_seconds`` is how far the newest pending save is ahead of the saved
+    mark (null when nothing is pending or there is no mark): how stale the
+    index is at most for that source.  One small aggregation per source.
+    """
+    parts = []
+    for s in sources:
+        stats = changed_rows(cat, s, marks).agg(
+            F.count(F.lit(1)).alias("pending_rows"), F.min("updated_at").alias("oldest_pending"),
+            F.max("updated_at").alias("newest_pending"))
+        mark = mark_literal(marks.get(s))
+        lag = F.timestamp_diff("SECOND", mark, F.col("newest_pending"))
+        parts.append(stats.select(F.lit(s).alias("source"), mark.alias("mark"),
+                                  F.col("pending_rows").cast("long").alias("pending_rows"),
+                                  "oldest_pending", "newest_pending", lag.cast("long").alias("lag_seconds")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

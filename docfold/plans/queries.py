@@ -83,6 +83,12 @@ def link_only_changes(spark: SparkSession, base: str) -> DataFrame:
     return changes.link_only_changes(cat, _marks(cat))
 
 
+def refresh_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Rows waiting for the next poll per source, and how far they are ahead of the mark."""
+    cat = _cat(spark, base)
+    return changes.refresh_backlog(cat, _marks(cat))
+
+
 def advance_cursors(spark: SparkSession, base: str) -> DataFrame:
     """New high-water marks per polled source."""
     cat = _cat(spark, base)
