@@ -52,6 +52,7 @@ def test_probable_duplicates_with_a_shared_placeholder(spark, tmp_path):
     from tests.fixtures import T0
     from docfold.sources.catalog import TABLE_SCHEMAS
 
+    # Made-up films and credits for the test.
     films = [(f"f{i:02d}", "Same Title" if i % 2 else "SAME  title", None, None, 1.0, "movie", T0, T0) for i in range(40)]
     links = [(f"l{i}", f"f{i:02d}", "crowd", "actor", T0) for i in range(40)]
     links += [("x1", "f03", "pa", "actor", T0), ("x2", "f08", "pa", "writer", T0), ("x3", "f11", "pb", "actor", T0)]

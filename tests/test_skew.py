@@ -23,6 +23,7 @@ class FrameCatalog(Catalog):
 
 
 def test_hot_person_is_split_across_tasks(spark):
+    # Made-up catalogue: 300k links, one person ("hot") on every third of them.
     n, films = 300_000, 20_000
     ts = F.lit(None).cast("timestamp_ntz")
     links = spark.range(n).select(

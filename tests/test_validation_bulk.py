@@ -45,6 +45,7 @@ def test_rejection_reason(spark, body, reason):
 
 
 def test_submitted_documents_type_the_body(spark):
+    # Made-up submissions for the test.
     rows = [(1, "f1", "ui", dt.datetime(2021, 1, 1), '{"id":"f1","rating":"7.5","genre":"Drama","actors":[{"id":"p1","name":"A"}]}'),
             (2, "f1", "ui", dt.datetime(2021, 1, 2), '{"id":"f1","rating":6}'),
             (3, "f2", "ui", dt.datetime(2021, 1, 1), '{"title":"no id"}')]
