@@ -483,3 +483,8 @@ def stream_submission_validation(spark: SparkSession, base: str) -> DataFrame:
     """Submissions validated as they stream in."""
     return feeds.run_submission_validation(spark, base, run_dir(spark, "submissions"),
                                            pattern="doc_submissions.parquet")
+
+
+def stream_edit_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Editing sessions per entity maintained as the feed streams in."""
+    return feeds.run_edit_bursts(spark, base, run_dir(spark, "edit-bursts"), pattern="entity_changes.parquet")
