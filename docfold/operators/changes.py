@@ -245,3 +245,28 @@ def refresh_backlog(cat: Catalog, marks: Marks, sources: tuple[str, ...] = POLLE
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+LINK_TABLES = ("person_film_work", "genre_film_work")
+
+
+def link_change_films(cat: Catalog, marks: Marks) -> DataFrame:
+    """Films reached by link-row changes in the feed since the film mark.
+
+    Feed rows of the link tables carry the link row's id; it is resolved to
+    its film through the current link tables (a deleted link row can no
+    longer be resolved and is not counted).  One row per existing film:
+    ``id, link_changes`` (distinct feed changes reaching it).
+    """
+    feed = (cat.entity_changes.where(F.col("source").isin(*LINK_TABLES)
+                                     & changed_condition(marks.get("film_work")))
+            .select("change_seq", "source", F.col("entity_id").alias("link_id")).distinct())
+    links = None
+    for table in LINK_TABLES:
+        part = cat.table(table).select(F.lit(table).alias("source"), F.col("id").alias("link_id"), "film_work_id")
+        links = part if links is None else links.unionByName(part)
+    reached = feed.join(links, ["source", "link_id"], "inner")
+    films = cat.film_work.select(F.col("id").alias("film_work_id"))
+    return (reached.join(films, "film_work_id", "left_semi")
+            .groupBy(F.col("film_work_id").alias("id"))
+            .agg(F.count_distinct("change_seq").alias("link_changes")))

@@ -1,0 +1,14 @@
+-- Films reached by link-row changes in the feed since the film mark, through the current link tables.
+WITH fm AS (SELECT max(high_water) AS mark FROM sync_cursors WHERE source = 'film_work'),
+feed AS (
+  SELECT DISTINCT e.change_seq, e.source, e.entity_id FROM entity_changes e, fm
+  WHERE e.source IN ('person_film_work', 'genre_film_work') AND e.updated_at IS NOT NULL
+    AND (fm.mark IS NULL OR e.updated_at > fm.mark)
+), links AS (
+  SELECT 'person_film_work' AS source, id, film_work_id FROM person_film_work
+  UNION ALL SELECT 'genre_film_work', id, film_work_id FROM genre_film_work
+)
+SELECT l.film_work_id AS id, count(DISTINCT f.change_seq) AS link_changes
+FROM feed f JOIN links l ON l.source = f.source AND l.id = f.entity_id
+JOIN film_work w ON w.id = l.film_work_id
+GROUP BY l.film_work_id

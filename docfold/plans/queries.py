@@ -83,6 +83,12 @@ def link_only_changes(spark: SparkSession, base: str) -> DataFrame:
     return changes.link_only_changes(cat, _marks(cat))
 
 
+def link_change_films(spark: SparkSession, base: str) -> DataFrame:
+    """Films reached by link-row changes in the feed since the film mark."""
+    cat = _cat(spark, base)
+    return changes.link_change_films(cat, _marks(cat))
+
+
 def refresh_backlog(spark: SparkSession, base: str) -> DataFrame:
     """Rows waiting for the next poll per source, and how far they are ahead of the mark."""
     cat = _cat(spark, base)
