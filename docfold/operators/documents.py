@@ -167,12 +167,17 @@ def build_documents(cat: Catalog, ids: DataFrame | None = None,
             names = F.when(F.col(f"has_{role}"), names)
         out[field] = names
 
+    if rules.people_by_name:
+        # Sort once into a column, so the filter below reads it instead of re-sorting per element.
+        folded = folded.select("*", *[F.array_sort(f"people_{role}").alias(f"sorted_{role}")
+                                      for role in PEOPLE_FIELDS])
     for role, field in PEOPLE_FIELDS.items():
         arr = F.array_sort(F.col(f"people_{role}"))
         if rules.people_by_name:
             # Sorted by (name, id): keep the first person of each name.
-            arr = F.filter(arr, lambda x, i: (i == 0) | ~x["name"].eqNullSafe(
-                F.get(arr, i - 1)["name"]))
+            sorted_col = F.col(f"sorted_{role}")
+            arr = F.filter(sorted_col, lambda x, i: (i == 0) | ~x["name"].eqNullSafe(
+                F.get(sorted_col, i - 1)["name"]))
             arr = F.transform(arr, lambda x: F.struct(x["id"].alias("id"), x["name"].alias("name")))
         if rules.positional_people:
             arr = F.transform(arr, lambda x: F.struct(x["id"].alias("f1"), x["name"].alias("f2")))
