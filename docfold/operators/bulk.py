@@ -97,6 +97,45 @@ class FileTransport:
         return 200, json.dumps({"took": 0, "errors": errors, "items": items})
 
 
+class HttpTransport:
+    """Posts each request body to a search server's ``_bulk`` endpoint.
+
+    Connection errors and 429/5xx answers are retried with exponential
+    backoff (``base_delay`` doubling up to ``max_delay``) at most ``attempts``
+    times; the last answer or error is returned as the response.  Runs on
+    the executors, one request at a time per task.
+    """
+
+    def __init__(self, url: str, attempts: int = 5, base_delay: float = 0.1, max_delay: float = 10.0,
+                 timeout: float = 60.0, headers: dict | None = None):
+        self.url = url.rstrip("/") + "/_bulk"
+        self.attempts = attempts
+        self.base_delay = base_delay
+        self.max_delay = max_delay
+        self.timeout = timeout
+        self.headers = {"Content-Type": "application/x-ndjson", **(headers or {})}
+
+    def __call__(self, body: str, ids: list[str], attempt: int = 1) -> tuple[int, str]:
+        import urllib.error
+        import urllib.request
+
+        status, text = 0, ""
+        for n in range(self.attempts):
+            request = urllib.request.Request(self.url, data=body.encode("utf-8"), headers=self.headers,
+                                             method="POST")
+            try:
+                with urllib.request.urlopen(request, timeout=self.timeout) as response:
+                    return response.status, response.read().decode("utf-8")
+            except urllib.error.HTTPError as err:
+                status, text = err.code, err.read().decode("utf-8", "replace")
+                if err.code != 429 and err.code < 500:
+                    return status, text
+            except (urllib.error.URLError, TimeoutError, ConnectionError) as err:
+                status, text = 0, json.dumps({"errors": True, "transport_error": str(err)})
+            time.sleep(min(self.max_delay, self.base_delay * 2 ** n))
+        return status, text
+
+
 _SEND_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("ids", T.ArrayType(T.StringType())),
     T.StructField("documents", T.IntegerType()),
