@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from docfold.operators.analysis import analyze_fields
 from docfold.operators.documents import genre_links
+from docfold.session import cut_lineage
 from docfold.sources.catalog import Catalog
 
 HLL_LG_K = 14            # sketch size 2^14 registers: about 0.8% relative standard error
@@ -101,7 +102,8 @@ def genre_from_description(cat: Catalog, top_k: int = 3) -> DataFrame:
     labels = _named_genre_films(cat).join(cat.film_work.select(F.col("id").alias("film_id")), "film_id", "left_semi")
     unlabeled = cat.film_work.select("id").join(
         cat.genre_film_work.select(F.col("film_work_id").alias("id")), "id", "left_anti")
-    terms = description_terms(cat)
+    # Training and scoring read the analyzed terms four times; analyze the descriptions once.
+    terms = cut_lineage(description_terms(cat))
     weights, priors = train_genre_model(labels, terms)
     target = terms.join(unlabeled.select(F.col("id").alias("film_id")), "film_id", "left_semi")
     return score_genres(weights, priors, target, top_k)
