@@ -2,10 +2,10 @@
 
 Layout under the index root::
 
-    log/batch=<n>/   documents written by batch n (version n, indexed_at)
-    snapshots/snapshot=<n>/  the whole current index as of batch n (written by ``compact``)
+    log/batch=<n>/accepted=true/    documents written by batch n (version n, indexed_at)
+    log/batch=<n>/accepted=false/   documents of batch n the strict mapping refuses, with the reason
+    snapshots/snapshot=<n>/accepted=true/  the whole current index as of batch n (``compact``)
     cursors/<n>/     per-source high-water marks saved after batch n
-    rejects/<n>/     documents refused by the strict mapping in batch n
     _mapping.json    the declared strict mapping, written when the index is created
     _LOAD_COMPLETE   marker written after a full load has written every document
 
@@ -22,9 +22,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docfold.operators.documents import DOCUMENT_COLUMNS
 from docfold.operators.index import latest_document_versions
+from docfold.operators.validation import mapping_verdict
 from docfold.session import path_exists, touch
 from docfold.sources.catalog import TABLE_SCHEMAS
 
@@ -58,11 +60,28 @@ class IndexStore:
 
     # ---- documents
     def write_batch(self, docs: DataFrame, batch: int) -> None:
-        """Write (or rewrite) batch ``batch`` of documents with its version and time."""
-        (docs.select(*DOCUMENT_COLUMNS)
-         .withColumn("version", F.lit(batch).cast("long"))
-         .withColumn("indexed_at", F.current_timestamp().cast("timestamp_ntz"))
-         .write.mode("overwrite").parquet(f"{self.root}/log/batch={batch}"))
+        """Write (or rewrite) batch ``batch``: one pass, split by the strict-mapping verdict.
+
+        Accepted documents and refused ones (with their reason) land in the
+        ``accepted=true`` and ``accepted=false`` partitions of the batch; the
+        documents are built and encoded once.
+        """
+        checked = mapping_verdict(docs.select(*DOCUMENT_COLUMNS))
+        (checked.select(*DOCUMENT_COLUMNS, F.lit(batch).cast("long").alias("version"),
+                        F.current_timestamp().cast("timestamp_ntz").alias("indexed_at"), "reason",
+                        F.col("reason").isNull().alias("accepted"))
+         .write.mode("overwrite").partitionBy("accepted").parquet(f"{self.root}/log/batch={batch}"))
+
+    def _read(self, paths: list[str], accepted: bool) -> DataFrame:
+        schema = (T.StructType(list(TABLE_SCHEMAS["movie_index"].fields))
+                  .add("reason", T.StringType()).add("accepted", T.BooleanType()))
+        # One read per batch folder: an empty batch has no partition folders, which a
+        # single multi-path read would reject as a conflicting layout.
+        frames = [self.spark.read.schema(schema).parquet(p) for p in paths]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out.where(F.col("accepted") == F.lit(accepted))
 
     def snapshots(self) -> list[int]:
         nums = [int(m.group(1)) for n in self._list("snapshots") if (m := re.fullmatch(r"snapshot=(\d+)", n))]
@@ -77,7 +96,11 @@ class IndexStore:
         paths += [f"{self.root}/log/batch={b}" for b in self.batches() if base is None or b > base]
         if not paths:
             return self.spark.createDataFrame([], TABLE_SCHEMAS["movie_index"])
-        return self.spark.read.schema(TABLE_SCHEMAS["movie_index"]).parquet(*paths).select(*columns)
+        return self._read(paths, True).select(*columns)
+
+    def rejects(self, batch: int) -> DataFrame:
+        """Documents of batch ``batch`` the strict mapping refused, with the reason."""
+        return self._read([f"{self.root}/log/batch={batch}"], False).select(*DOCUMENT_COLUMNS, "reason")
 
     def compact(self) -> int | None:
         """Write the current index as a snapshot at the last batch, so reads skip older batches.
@@ -90,7 +113,8 @@ class IndexStore:
         if not batches or (self.snapshots() and self.snapshots()[-1] >= batches[-1]):
             return None
         last = batches[-1]
-        self.current().write.mode("errorifexists").parquet(f"{self.root}/snapshots/snapshot={last}")
+        (self.current().withColumn("reason", F.lit(None).cast("string")).withColumn("accepted", F.lit(True))
+         .write.mode("errorifexists").partitionBy("accepted").parquet(f"{self.root}/snapshots/snapshot={last}"))
         return last
 
     def current(self) -> DataFrame:
@@ -98,7 +122,8 @@ class IndexStore:
         return latest_document_versions(self.log())
 
     def batch_documents(self, batch: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/log/batch={batch}").select(*DOCUMENT_COLUMNS)
+        """The accepted documents written by batch ``batch``."""
+        return self._read([f"{self.root}/log/batch={batch}"], True).select(*DOCUMENT_COLUMNS)
 
     # ---- creation
     def exists(self) -> bool:
@@ -118,7 +143,7 @@ class IndexStore:
     def mark_load_complete(self) -> None:
         touch(self.spark, f"{self.root}/{LOAD_MARKER}")
 
-    # ---- cursors and rejects
+    # ---- cursors
     def save_cursors(self, marks: DataFrame, batch: int) -> None:
         (marks.select("source", "high_water", F.current_timestamp().cast("timestamp_ntz").alias("saved_at"))
          .write.mode("overwrite").parquet(f"{self.root}/cursors/{batch}"))
@@ -128,6 +153,3 @@ class IndexStore:
         if not saved:
             return None
         return self.spark.read.parquet(f"{self.root}/cursors/{saved[-1]}")
-
-    def save_rejects(self, rejects: DataFrame, batch: int) -> None:
-        rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/{batch}")

@@ -21,7 +21,7 @@ from docfold.operators.changes import read_marks
 from docfold.operators.documents import DOCUMENT_COLUMNS, full_documents, incremental_documents
 from docfold.operators.index import missing_from_index
 from docfold.operators.bulk import bulk_reject_report, bulk_send, unparsable_responses
-from docfold.operators.validation import INDEX_MAPPING, document_from_body, mapping_verdict, validate_submissions
+from docfold.operators.validation import INDEX_MAPPING, document_from_body, validate_submissions
 from docfold.plans.index_store import IndexStore
 from docfold.session import cut_lineage
 from docfold.sources.catalog import Catalog
@@ -35,17 +35,6 @@ def source_marks(cat: Catalog) -> DataFrame:
     return advance_cursors(cat, empty).select("source", "high_water")
 
 
-def _write_checked(store: IndexStore, docs: DataFrame, batch: int) -> None:
-    """Write the documents that pass the strict mapping; save the others as rejects.
-
-    The documents are built once: they are materialized with their verdict
-    in the shared checkpoint folder, then split into the two writes.
-    """
-    checked = cut_lineage(mapping_verdict(docs))
-    store.save_rejects(checked.where(F.col("reason").isNotNull()).select("id", "body", "reason"), batch)
-    store.write_batch(checked.where(F.col("reason").isNull()), batch)
-
-
 def full_index_load(cat: Catalog, store: IndexStore) -> DataFrame:
     """Create and fill the index with every full-load document unless a completed load exists.
 
@@ -57,7 +46,7 @@ def full_index_load(cat: Catalog, store: IndexStore) -> DataFrame:
         store.create_if_absent(INDEX_MAPPING)
         marks = source_marks(cat)
         marks = cat.spark.createDataFrame(marks.collect(), marks.schema)  # three rows, fixed before the read
-        _write_checked(store, full_documents(cat), FULL_LOAD_BATCH)
+        store.write_batch(full_documents(cat), FULL_LOAD_BATCH)
         store.save_cursors(marks, FULL_LOAD_BATCH)
         store.mark_load_complete()
     return store.current().select(*DOCUMENT_COLUMNS)
@@ -75,7 +64,7 @@ def resume_interrupted_load(cat: Catalog, store: IndexStore, log: DataFrame | No
     current_log = log if log is not None else store.log()
     missing = missing_from_index(full_documents(cat), current_log)
     batch = store.next_batch()
-    _write_checked(store, missing, batch)
+    store.write_batch(missing, batch)
     store.mark_load_complete()
     return store.batch_documents(batch)
 
@@ -102,7 +91,7 @@ def incremental_refresh(cat: Catalog, store: IndexStore, cursors: DataFrame | No
     affected = cut_lineage(affected_films(cat, marks).select("id"))
     docs = incremental_documents(cat, affected)
     batch = store.next_batch()
-    _write_checked(store, docs, batch)
+    store.write_batch(docs, batch)
     store.save_cursors(new_marks.select("source", F.coalesce("high_water", "old_mark").alias("high_water")), batch)
     if compact_every and batch % compact_every == 0:
         store.compact()
