@@ -70,7 +70,7 @@ def resume_interrupted_load(cat: Catalog, store: IndexStore, log: DataFrame | No
 
 
 def incremental_refresh(cat: Catalog, store: IndexStore, cursors: DataFrame | None = None,
-                        compact_every: int | None = None) -> DataFrame:
+                        compact_every: int | None = 20) -> DataFrame:
     """One polling pass: rebuild and upsert every film affected since the saved cursors.
 
     Cursors come from the store when it has saved any, else from ``cursors``.
