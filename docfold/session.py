@@ -26,10 +26,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "docfold",
+def build_session(master: str | None = "local[*]", app_name: str = "docfold",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with docfold's recommended settings."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with docfold's recommended settings.
+
+    ``master=None`` leaves the master to spark-submit's configuration.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
