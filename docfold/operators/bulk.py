@@ -258,6 +258,25 @@ def pending_resend(responses: DataFrame) -> DataFrame:
                     F.col("l.error_type").alias("error_type")))
 
 
+def document_outcomes(sent: DataFrame) -> DataFrame:
+    """One row per sent document: ``film_id, failed, error_type``.
+
+    Each document is matched to the response item at its position in its
+    request.  A document without an item (the request failed or its
+    response is unreadable) counts as failed, with error type
+    ``request_failed``.
+    """
+    per_doc = sent.select("request_id", F.posexplode("ids").alias("position", "film_id"))
+    items = response_items(sent.select(F.col("request_id").alias("response_id"), "body")).select(
+        F.col("response_id").alias("request_id"), "position", F.col("failed").alias("_failed"),
+        F.col("error_type").alias("_error"))
+    joined = per_doc.join(items, ["request_id", "position"], "left")
+    return joined.select("film_id",
+                         F.coalesce("_failed", F.lit(True)).alias("failed"),
+                         F.when(F.col("_failed").isNull(), F.lit("request_failed"))
+                         .otherwise(F.col("_error")).alias("error_type"))
+
+
 def resend_until_accepted(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_INDEX,
                           batch_size: int = BULK_BATCH_SIZE, max_rounds: int = 5,
                           base_delay: float = 0.1, max_delay: float = 10.0) -> DataFrame:
@@ -271,10 +290,8 @@ def resend_until_accepted(docs: DataFrame, transport: Callable, index_name: str
     pending = docs
     outcomes = None
     for attempt in range(1, max_rounds + 1):
-        sent = bulk_send(pending, transport, index_name, batch_size, attempt)
-        responses = sent.select(F.col("request_id").alias("response_id"), "body")
-        items = cut_lineage(response_items(responses).select(
-            "film_id", "failed", "error_type", F.lit(attempt).alias("attempt")))
+        sent = cut_lineage(bulk_send(pending, transport, index_name, batch_size, attempt))
+        items = cut_lineage(document_outcomes(sent).withColumn("attempt", F.lit(attempt)))
         outcomes = items if outcomes is None else outcomes.unionByName(items)
         failed = items.where(F.col("failed")).select(F.col("film_id").alias("id")).distinct()
         if failed.isEmpty():

@@ -131,3 +131,18 @@ def test_bulk_send_bounds_request_bytes(cat, tmp_path):
     sent = B.bulk_send(docs, B.FileTransport(str(tmp_path / "bytes")), max_bytes=400).collect()
     assert sum(r["documents"] for r in sent) == docs.count()
     assert all(r["bytes"] <= 400 or r["documents"] == 1 for r in sent)
+
+
+def test_failed_requests_are_resent(cat, tmp_path):
+    """A request whose response cannot be read counts as failed for all its documents."""
+    class Flaky(B.FileTransport):
+        def __call__(self, body, ids, attempt=1):
+            if attempt == 1:
+                return 0, "connection reset"  # made-up transport failure
+            return super().__call__(body, ids, attempt)
+
+    docs = D.canonical_documents(cat)
+    out = {r["film_id"]: r for r in B.resend_until_accepted(docs, Flaky(str(tmp_path / "flaky")),
+                                                              base_delay=0.01).collect()}
+    assert len(out) == docs.count()
+    assert all(r["attempts"] == 2 and r["status"] == "accepted" for r in out.values())
