@@ -128,28 +128,25 @@ def films_by_genre(cat: Catalog, marks: Marks) -> DataFrame:
 def affected_films(cat: Catalog, marks: Marks) -> DataFrame:
     """The films to rebuild, each once, with how each was reached.
 
-    Film rows (tagged with whether they changed) and the film ids reached
-    through changed people and genres are unioned and folded in one
-    aggregation by film id; ids that are not films drop out there.
+    Changed films come from a filtered scan (no shuffle).  Film ids reached
+    through changed people and genres are folded by id, then kept only if
+    the film exists, with an inner join whose small side (the reached ids)
+    can be broadcast; the two sets are merged with a full outer join on id.
+    A pass therefore never shuffles the whole film table just to find a
+    few affected films.
     """
     film_mark = marks.get("film_work")
-    films = cat.film_work.select(
-        "id", F.lit(True).alias("exists"), changed_condition(film_mark).alias("by_film"),
-        F.lit(False).alias("by_person"), F.lit(False).alias("by_genre"))
-    via_person = _films_linked_to(cat, "person_film_work", "person_id",
-                                  changed_rows(cat, "person", marks)).select(
-        "id", F.lit(False).alias("exists"), F.lit(False).alias("by_film"),
-        F.lit(True).alias("by_person"), F.lit(False).alias("by_genre"))
-    via_genre = _films_linked_to(cat, "genre_film_work", "genre_id",
-                                 changed_rows(cat, "genre", marks)).select(
-        "id", F.lit(False).alias("exists"), F.lit(False).alias("by_film"),
-        F.lit(False).alias("by_person"), F.lit(True).alias("by_genre"))
-    folded = (films.unionByName(via_person).unionByName(via_genre)
-              .groupBy("id")
-              .agg(F.bool_or("exists").alias("exists"), F.bool_or("by_film").alias("by_film"),
-                   F.bool_or("by_person").alias("by_person"), F.bool_or("by_genre").alias("by_genre")))
-    return (folded.where(F.col("exists") & (F.col("by_film") | F.col("by_person") | F.col("by_genre")))
-            .select("id", "by_film", "by_person", "by_genre"))
+    by_film = cat.film_work.where(changed_condition(film_mark)).select("id", F.lit(True).alias("by_film"))
+    via_person = _films_linked_to(cat, "person_film_work", "person_id", changed_rows(cat, "person", marks))
+    via_genre = _films_linked_to(cat, "genre_film_work", "genre_id", changed_rows(cat, "genre", marks))
+    reached = (via_person.select("id", F.lit(True).alias("p"), F.lit(False).alias("g"))
+               .unionByName(via_genre.select("id", F.lit(False).alias("p"), F.lit(True).alias("g")))
+               .groupBy("id").agg(F.bool_or("p").alias("by_person"), F.bool_or("g").alias("by_genre")))
+    reached = reached.join(cat.film_work.select("id"), "id", "inner")
+    merged = by_film.join(reached, "id", "full_outer")
+    return merged.select("id", F.coalesce("by_film", F.lit(False)).alias("by_film"),
+                         F.coalesce("by_person", F.lit(False)).alias("by_person"),
+                         F.coalesce("by_genre", F.lit(False)).alias("by_genre"))
 
 
 def films_in_set(cat: Catalog, ids: DataFrame) -> DataFrame:
