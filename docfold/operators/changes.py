@@ -162,10 +162,12 @@ def change_fanout(cat: Catalog, marks: Marks) -> DataFrame:
     for source, link_table, link_column in (("person", "person_film_work", "person_id"),
                                             ("genre", "genre_film_work", "genre_id")):
         changed = changed_rows(cat, source, marks).select("id")
+        # Narrow the links to the changed ids first (a broadcastable semi-join), then keep
+        # links to existing films with an inner join whose small side can be broadcast.
         links = (cat.table(link_table).select("film_work_id", link_column)
-                 .join(film_ids, F.col("film_work_id") == F.col("_fid"), "left_semi")
                  .join(changed.select(F.col("id").alias("_cid")),
-                       F.col(link_column) == F.col("_cid"), "left_semi"))
+                       F.col(link_column) == F.col("_cid"), "left_semi")
+                 .join(film_ids, F.col("film_work_id") == F.col("_fid"), "inner"))
         counts = links.groupBy(F.col(link_column).alias("id")).agg(
             F.count_distinct("film_work_id").alias("films"))
         parts.append(changed.join(counts, "id", "left").select(
@@ -190,7 +192,8 @@ def link_only_changes(cat: Catalog, marks: Marks) -> DataFrame:
     unchanged = cat.film_work.where(~changed_condition(mark)).select("id")
     via_person = _films_linked_to(cat, "person_film_work", "person_id",
                                   changed_rows(cat, "person", marks))
-    return (new.join(unchanged, "id", "left_semi")
+    # Inner join (not a semi-join) so the few films with new links can be the broadcast side.
+    return (new.join(unchanged, "id", "inner")
             .join(via_person, "id", "left_anti")
             .select("id", F.col("new_links").cast("long").alias("new_links")))
 
