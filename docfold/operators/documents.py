@@ -77,6 +77,10 @@ def person_links(cat: Catalog, ids: DataFrame | None = None, keep_dangling: bool
              .where(F.col("role").isin(*ROLES))
              .select(F.col("film_work_id").alias("film_id"), "person_id", "role"))
     people = cat.person.select(F.col("id").alias("pid"), F.col("full_name").alias("name"))
+    if ids is not None:
+        # A refresh touches few films: narrow the person table to the people their links name
+        # (a semi-join whose small side is broadcast) instead of shuffling all of it.
+        people = people.join(links.select(F.col("person_id").alias("pid")), "pid", "left_semi")
     joined = links.join(people, links.person_id == people.pid, "left" if keep_dangling else "inner")
     return joined.select("film_id", "role", "pid", "name")
 
