@@ -131,7 +131,7 @@ def affected_films(cat: Catalog, marks: Marks) -> DataFrame:
     Changed films come from a filtered scan (no shuffle).  Film ids reached
     through changed people and genres are folded by id, then kept only if
     the film exists, with an inner join whose small side (the reached ids)
-    can be broadcast; the two sets are merged with a full outer join on id.
+    can be broadcast; the two small sets are merged by one aggregation on id.
     A pass therefore never shuffles the whole film table just to find a
     few affected films.
     """
@@ -143,10 +143,11 @@ def affected_films(cat: Catalog, marks: Marks) -> DataFrame:
                .unionByName(via_genre.select("id", F.lit(False).alias("p"), F.lit(True).alias("g")))
                .groupBy("id").agg(F.bool_or("p").alias("by_person"), F.bool_or("g").alias("by_genre")))
     reached = reached.join(cat.film_work.select("id"), "id", "inner")
-    merged = by_film.join(reached, "id", "full_outer")
-    return merged.select("id", F.coalesce("by_film", F.lit(False)).alias("by_film"),
-                         F.coalesce("by_person", F.lit(False)).alias("by_person"),
-                         F.coalesce("by_genre", F.lit(False)).alias("by_genre"))
+    merged = (by_film.select("id", "by_film", F.lit(False).alias("by_person"), F.lit(False).alias("by_genre"))
+              .unionByName(reached.select("id", F.lit(False).alias("by_film"), "by_person", "by_genre")))
+    return merged.groupBy("id").agg(F.bool_or("by_film").alias("by_film"),
+                                    F.bool_or("by_person").alias("by_person"),
+                                    F.bool_or("by_genre").alias("by_genre"))
 
 
 def films_in_set(cat: Catalog, ids: DataFrame) -> DataFrame:
