@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docfold.functions.time import utc_now
 from docfold.operators.documents import DOCUMENT_COLUMNS
 from docfold.operators.index import latest_document_versions
 from docfold.operators.validation import mapping_verdict
@@ -68,7 +69,7 @@ class IndexStore:
         """
         checked = mapping_verdict(docs.select(*DOCUMENT_COLUMNS))
         (checked.select(*DOCUMENT_COLUMNS, F.lit(batch).cast("long").alias("version"),
-                        F.current_timestamp().cast("timestamp_ntz").alias("indexed_at"), "reason",
+                        utc_now().alias("indexed_at"), "reason",
                         F.col("reason").isNull().alias("accepted"))
          .write.mode("overwrite").partitionBy("accepted").parquet(f"{self.root}/log/batch={batch}"))
 
@@ -145,7 +146,7 @@ class IndexStore:
 
     # ---- cursors
     def save_cursors(self, marks: DataFrame, batch: int) -> None:
-        (marks.select("source", "high_water", F.current_timestamp().cast("timestamp_ntz").alias("saved_at"))
+        (marks.select("source", "high_water", utc_now().alias("saved_at"))
          .write.mode("overwrite").parquet(f"{self.root}/cursors/{batch}"))
 
     def cursors(self) -> DataFrame | None:
