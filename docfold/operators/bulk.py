@@ -156,7 +156,8 @@ def bulk_send(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_IN
     partition index times 2^26 plus the request's sequence number.  Each
     request body is action and document lines ending in a newline.  Sending
     is a side effect of evaluating the result, so write the result once
-    (re-evaluation re-sends, which an index upsert by id tolerates).  The transport is called as ``transport(body, ids, attempt)``
+    (re-evaluation re-sends, which an index upsert by id tolerates).  The
+    transport is called as ``transport(body, ids, attempt)``
     and returns ``(status_code, response_body)``.
     """
     encoded = bulk_ndjson(docs, index_name)

@@ -274,7 +274,8 @@ def full_load_rows(cat: Catalog) -> DataFrame:
     films = cat.film_work.select("id", "title", "description", "rating")
     gfw = cat.genre_film_work.select(F.col("film_work_id").alias("g_film"), "genre_id")
     genres = cat.genre.select(F.col("id").alias("gid"), F.col("name").alias("genre_name"))
-    pfw = cat.person_film_work.select(F.col("film_work_id").alias("p_film"), F.col("person_id").alias("link_pid"), "role")
+    pfw = cat.person_film_work.select(F.col("film_work_id").alias("p_film"),
+                                      F.col("person_id").alias("link_pid"), "role")
     people = cat.person.select(F.col("id").alias("person_id"), "full_name")
     rows = (films.join(gfw, films.id == gfw.g_film, "inner")
             .join(genres, F.col("genre_id") == genres.gid, "left")

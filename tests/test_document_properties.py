@@ -46,7 +46,8 @@ def frames(spark, c):
         "person": spark.createDataFrame([(p, n, T0, T0) for p, n in c["people"]], TABLE_SCHEMAS["person"]),
         "genre": spark.createDataFrame([(g, n, None, T0, T0) for g, n in c["genres"]], TABLE_SCHEMAS["genre"]),
         "person_film_work": spark.createDataFrame(
-            [(f"l{i}", f, p, r, T0) for i, (f, p, r) in enumerate(c["person_links"])], TABLE_SCHEMAS["person_film_work"]),
+            [(f"l{i}", f, p, r, T0) for i, (f, p, r) in enumerate(c["person_links"])],
+            TABLE_SCHEMAS["person_film_work"]),
         "genre_film_work": spark.createDataFrame(
             [(f"k{i}", f, g, T0) for i, (f, g) in enumerate(c["genre_links"])], TABLE_SCHEMAS["genre_film_work"]),
     }

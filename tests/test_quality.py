@@ -53,11 +53,13 @@ def test_probable_duplicates_with_a_shared_placeholder(spark, tmp_path):
     from docfold.sources.catalog import TABLE_SCHEMAS
 
     # Made-up films and credits for the test.
-    films = [(f"f{i:02d}", "Same Title" if i % 2 else "SAME  title", None, None, 1.0, "movie", T0, T0) for i in range(40)]
+    films = [(f"f{i:02d}", "Same Title" if i % 2 else "SAME  title", None, None, 1.0, "movie", T0, T0)
+             for i in range(40)]
     links = [(f"l{i}", f"f{i:02d}", "crowd", "actor", T0) for i in range(40)]
     links += [("x1", "f03", "pa", "actor", T0), ("x2", "f08", "pa", "writer", T0), ("x3", "f11", "pb", "actor", T0)]
     folder = str(tmp_path / "dup")
     spark.createDataFrame(films, TABLE_SCHEMAS["film_work"]).write.parquet(f"{folder}/film_work.parquet")
     spark.createDataFrame(links, TABLE_SCHEMAS["person_film_work"]).write.parquet(f"{folder}/person_film_work.parquet")
-    got = {(r["film_a"], r["film_b"]): r["shared_people"] for r in Q.probable_duplicate_films(Catalog(spark, folder)).collect()}
+    pairs = Q.probable_duplicate_films(Catalog(spark, folder)).collect()
+    got = {(r["film_a"], r["film_b"]): r["shared_people"] for r in pairs}
     assert got == {("f03", "f08"): 2}

@@ -33,7 +33,8 @@ def test_hot_person_is_split_across_tasks(spark):
          .otherwise(F.concat(F.lit("p"), (F.col("id") % films).cast("string"))).alias("person_id"),
         F.lit("actor").alias("role"), ts.alias("created_at"))
     people = spark.range(films).select(F.concat(F.lit("p"), F.col("id").cast("string")).alias("id"),
-                                       F.lit("Someone").alias("full_name"), ts.alias("created_at"), ts.alias("updated_at"))
+                                       F.lit("Someone").alias("full_name"), ts.alias("created_at"),
+                                       ts.alias("updated_at"))
     people = people.unionByName(spark.createDataFrame([("hot", "Placeholder", None, None)], TABLE_SCHEMAS["person"]))
     film_rows = spark.range(films).select(
         F.concat(F.lit("f"), F.col("id").cast("string")).alias("id"), F.lit("t").alias("title"),

@@ -46,7 +46,8 @@ def test_rejection_reason(spark, body, reason):
 
 def test_submitted_documents_type_the_body(spark):
     # Made-up submissions for the test.
-    rows = [(1, "f1", "ui", dt.datetime(2021, 1, 1), '{"id":"f1","rating":"7.5","genre":"Drama","actors":[{"id":"p1","name":"A"}]}'),
+    rows = [(1, "f1", "ui", dt.datetime(2021, 1, 1),
+             '{"id":"f1","rating":"7.5","genre":"Drama","actors":[{"id":"p1","name":"A"}]}'),
             (2, "f1", "ui", dt.datetime(2021, 1, 2), '{"id":"f1","rating":6}'),
             (3, "f2", "ui", dt.datetime(2021, 1, 1), '{"title":"no id"}')]
     subs = spark.createDataFrame(rows, "submission_id bigint, film_work_id string, source string, "
@@ -85,7 +86,8 @@ def test_reject_report_and_pending(spark):
     bodies = [
         (1, dt.datetime(2021, 1, 1), '{"items":[{"index":{"_id":"f1"}},{"index":{"_id":"f2","status":400,'
                                      '"error":{"type":"mapper","reason":"unknown field"}}}]}'),
-        (2, dt.datetime(2021, 1, 2), '{"items":[{"index":{"_id":"f3","error":{}}},{"index":{"_id":"f1","error":null}}]}'),
+        (2, dt.datetime(2021, 1, 2),
+         '{"items":[{"index":{"_id":"f3","error":{}}},{"index":{"_id":"f1","error":null}}]}'),
         (3, dt.datetime(2021, 1, 3), '{"items":[{"index":{"_id":"f3","error":{"type":"x"'),
         (4, dt.datetime(2021, 1, 4), None),
     ]
