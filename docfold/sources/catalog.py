@@ -126,8 +126,11 @@ class JdbcCatalog(Catalog):
             declared = TABLE_SCHEMAS[name]
             df = read_jdbc_table(self.spark, self.url, f"{self.db_schema}.{name}",
                                  properties=self.properties, **self.options.get(name, {}))
-            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
-                             else F.col(f.name) for f in declared.fields])
+            missing = [f.name for f in declared.fields if f.name not in df.columns]
+            if missing:
+                raise SchemaMismatch(f"{name}: " + "; ".join(f"missing column {m}" for m in missing))
+            # JDBC types map loosely (numeric, timestamp with zone): cast to the declared ones.
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
             check_schema(name, df.schema, declared)
             self._cache[name] = df
         return self._cache[name]

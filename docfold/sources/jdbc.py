@@ -21,7 +21,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *,
                     predicates: list[str] | None = None,
                     fetch_size: int = 10_000) -> DataFrame:
     """Read ``table`` (or a parenthesized query with an alias) in parallel."""
-    props = {"fetchsize": str(fetch_size), **(properties or {})}
+    # Timestamps without time zone stay zone-free (read as timestamp_ntz, not shifted by the JVM zone).
+    props = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
     if predicates:
         return spark.read.jdbc(url, table, predicates=predicates, properties=props)
     if partition_column is not None:
