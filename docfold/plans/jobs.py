@@ -16,11 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfold.operators.changes import advance_cursors, affected_films
-from docfold.operators.changes import read_marks
+from docfold.operators.bulk import bulk_reject_report, bulk_send, unparsable_responses
+from docfold.operators.changes import advance_cursors, affected_films, read_marks
 from docfold.operators.documents import DOCUMENT_COLUMNS, full_documents, incremental_documents
 from docfold.operators.index import missing_from_index
-from docfold.operators.bulk import bulk_reject_report, bulk_send, unparsable_responses
 from docfold.operators.validation import INDEX_MAPPING, document_from_body, validate_submissions
 from docfold.plans.index_store import IndexStore
 from docfold.session import cut_lineage
@@ -39,8 +38,8 @@ def full_index_load(cat: Catalog, store: IndexStore) -> DataFrame:
     """Create and fill the index with every full-load document unless a completed load exists.
 
     Marks taken before reading are saved with the load; documents refused by
-    the strict mapping are saved as rejects instead of written.  Returns the
-    current index documents.
+    the strict mapping go to the batch's refused partition with their reason
+    instead of the index.  Returns the current index documents.
     """
     if not store.load_complete():
         store.create_if_absent(INDEX_MAPPING)
