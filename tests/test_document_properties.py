@@ -72,7 +72,8 @@ def expected_documents(c):
     return out
 
 
-@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(c=catalogues)
 def test_canonical_documents_match_python_fold(spark, c):
     cat = FrameCatalog(spark, frames(spark, c))
@@ -85,7 +86,8 @@ def test_canonical_documents_match_python_fold(spark, c):
     assert got == expected_documents(c)
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(c=catalogues, subset=st.lists(st.sampled_from(FILM_IDS + ["nope"]), max_size=4))
 def test_refresh_of_subset_equals_rows_of_rebuild(spark, c, subset):
     cat = FrameCatalog(spark, frames(spark, c))
