@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.llm import line_dedup, mixing, sharding, warc
+from docfold.llm import line_dedup, mixing, quality, sharding, url_filter, warc
 from docfold.llm.words import word_count
 from docfold.operators.ordering import global_row_number
-from docfold.session import run_dir
+from docfold.session import cut_lineage, run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +30,30 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+# Hosts and paths to take or leave; URLs without a rule go to the trained filter.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+             ("block", "net/fr/")]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL taken apart and allowed or blocked, by rule or by the filter trained on ruled URLs."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether it is worth keeping.
+
+    Documents of fewer than 50 words, or with half of their words in repeated windows, fail at once.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
+    measured = cut_lineage(quality.text_statistics(docs).drop("text"))
+    return quality.judge_quality(measured).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to a content-addressed web archive and read back from it."""
     root = run_dir(spark, "archive")
