@@ -83,31 +83,30 @@ def _header_field(name: str) -> Column:
     return F.when(found != "", found)
 
 
-def _with_payloads(spark: SparkSession, root: str) -> DataFrame:
+def _with_payloads(headers: DataFrame, root: str) -> DataFrame:
     """Headers joined to their payloads, each checked against its address."""
-    payloads = spark.read.parquet(f"{root}/payloads")
+    payloads = headers.sparkSession.read.parquet(f"{root}/payloads")
     checked = F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), "address")).cast("binary"))
-    return spark.read.parquet(f"{root}/headers").join(payloads.withColumn("payload", checked), "address")
+    return headers.join(payloads.withColumn("payload", checked), "address")
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """One row per record: its header fields, its page's payload, and the page a revisit refers to."""
     uuid = r"<urn:uuid:([^>]*)>"
-    records = _with_payloads(spark, root).select(
-        "page_id", _header_field("WARC-Target-URI").alias("url"), "payload",
+    headers = spark.read.parquet(f"{root}/headers").select(
+        "page_id", "address", _header_field("WARC-Target-URI").alias("url"),
         F.regexp_extract(_header_field("WARC-Record-ID"), uuid, 1).alias("record_id"),
         _header_field("WARC-Type").alias("record_type"),
         F.regexp_extract(_header_field("WARC-Payload-Digest"), "sha1:(.*)", 1).alias("payload_digest"),
         F.regexp_extract(_header_field("WARC-Refers-To"), uuid, 1).alias("response_id"))
-    responses = spark.read.parquet(f"{root}/headers").select(
-        F.col("page_id").alias("refers_to"),
-        F.regexp_extract(_header_field("WARC-Record-ID"), uuid, 1).alias("response_id"))
-    return records.join(responses, "response_id", "left").drop("response_id")
+    responses = headers.select(F.col("page_id").alias("refers_to"), F.col("record_id").alias("response_id"))
+    # Payloads come last, so that they move once.
+    return _with_payloads(headers.join(responses, "response_id", "left"), root).drop("response_id", "address")
 
 
 def warc_records(spark: SparkSession, root: str) -> DataFrame:
     """(page_id, record): the exact bytes of each record as they stand in a WARC file."""
     block = F.when(_header_field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return _with_payloads(spark, root).select(
+    return _with_payloads(spark.read.parquet(f"{root}/headers"), root).select(
         "page_id", F.concat("warc_header", "http_header", block, F.lit(b"\r\n\r\n")).alias("record"))
