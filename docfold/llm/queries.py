@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.llm import line_dedup, mixing, quality, sharding, url_filter, warc
+from docfold.llm import line_dedup, mixing, near_duplicates, quality, sharding, url_filter, warc
 from docfold.llm.words import word_count
 from docfold.operators.ordering import global_row_number
 from docfold.session import cut_lineage, run_dir
@@ -41,6 +41,12 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to; the one with the smallest id is kept."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether it is worth keeping.
 
