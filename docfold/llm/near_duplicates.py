@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docfold.llm.components import connected_components
@@ -159,9 +159,10 @@ def text_digest(text: str = "text") -> Column:
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, text_digest, n_shingles, component_id) for every row of ``docs``.
+    """(doc_id, text_digest, n_shingles, component_id, first_digest) for every row of ``docs``.
 
-    ``component_id`` is the smallest document id of the row's group.
+    ``component_id`` is the smallest document id of the row's group, and ``first_digest``
+    that of a text with this id: it tells rows apart that repeat an id.
     """
     narrow = docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("text_digest"),
                          F.octet_length(text).cast("long").alias("n_bytes"), F.col(text).alias("text"))
@@ -174,7 +175,27 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     grouped = (hashed.select("doc_id", "text_digest", "words", "n_shingles")
                .join(groups.withColumnRenamed("node", "words"), "words", "left")
                .withColumn("component", F.coalesce("component", "words")))
-    least = grouped.where(F.col("n_shingles") > 0).groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = (grouped.where(F.col("n_shingles") > 0).groupBy("component")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_digest")).alias("first")))
+    linked = F.col("n_shingles") > 0
     return (grouped.join(least, "component", "left")
             .select("doc_id", "text_digest", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+                    F.when(linked, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    F.when(linked, F.col("first.text_digest")).otherwise(F.col("text_digest")).alias("first_digest")))
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group of near copies: that with the smallest id.
+
+    Documents without words are all kept.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text)
+    first = (groups.where((F.col("n_shingles") == 0) | F.col("doc_id").eqNullSafe(F.col("component_id"))
+                          & (F.col("text_digest") == F.col("first_digest")))
+             .select(F.col("doc_id").alias("_id"), F.col("text_digest").alias("_digest"), "n_shingles").distinct())
+    kept = (docs.withColumn("_text", text_digest(text))
+            .join(first, (F.col("_text") == F.col("_digest")) & F.col(f"`{doc_id}`").eqNullSafe(F.col("_id"))))
+    # Rows that repeat both the id and the text are one document, too.
+    again = Window.partitionBy("_text", f"`{doc_id}`").orderBy(F.lit(0))
+    return (kept.withColumn("_copy", F.when(F.col("n_shingles") > 0, F.row_number().over(again)).otherwise(1))
+            .where(F.col("_copy") == 1).select([f"`{c}`" for c in docs.columns]))

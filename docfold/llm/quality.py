@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfold.llm.words import WORD
-from docfold.session import cut_lineage
 
-ROUNDS = 25
-CHANGE = 1e-4  # the rounds end early once no estimate moves by more
+ROUNDS = 100
+CHANGE = 1e-6  # the rounds end early once the share of good texts moves by less
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
 VOTES = (-1, 0, 1)  # bad, abstains, good
 # The estimation starts from this belief in texts that some rule calls bad, and in all others.
 FIRST_BELIEF = (0.1, 0.9)
@@ -88,16 +88,16 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     count = lambda pattern: F.regexp_count(value, F.lit(pattern)).cast("long")
     lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(WORD))
+    statistics = F.struct(
+        F.size("_words").cast("long").alias("n_words"),
+        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        count(r"[#*$%&|<>]").alias("n_symbols"), F.size("_lines").cast("long").alias("n_lines"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        _repeated_positions(F.col("_words")).cast("long").alias("n_repeat_words"), count(r"\p{Lu}").alias("n_capitals"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in STATISTICS]
+    # As the output of a generator the counts are computed once, also where a later filter uses them.
     return (docs.withColumns({"_words": F.regexp_extract_all(value, F.lit(WORD), F.lit(0)), "_lines": lines})
-            .withColumns({
-                "n_words": F.size("_words").cast("long"),
-                "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
-                "n_symbols": count(r"[#*$%&|<>]"),
-                "n_lines": F.size("_lines").cast("long"),
-                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "n_repeat_words": _repeated_positions(F.col("_words")).cast("long"),
-                "n_capitals": count(r"\p{Lu}")})
-            .drop("_words", "_lines"))
+            .select(*others, F.inline_outer(F.array(statistics))))
 
 
 def _probability(rates: dict[str, dict[int, tuple[float, float]]], good: float) -> Column:
@@ -112,28 +112,32 @@ def _probability(rates: dict[str, dict[int, tuple[float, float]]], good: float)
 
 
 def estimate_rates(votes: DataFrame) -> Column:
-    """The probability that a text is good, as a function of the columns of ``votes`` (-1, 0 or 1 each)."""
+    """The probability that a text is good, as a function of the columns of ``votes`` (-1, 0 or 1 each).
+
+    The counts of vote combinations, a few hundred at most, are fetched; the rounds need nothing else.
+    """
     rules = votes.columns
-    patterns = cut_lineage(votes.groupBy(*rules).agg(F.count(F.lit(1)).alias("texts")).coalesce(1))
-    accused = F.least(*rules, F.lit(1)) == -1
-    probability, before = F.when(accused, FIRST_BELIEF[0]).otherwise(FIRST_BELIEF[1]), 0.0
+    patterns = [(row[:-1], row[-1]) for row in votes.groupBy(*rules).agg(F.count(F.lit(1))).collect()]
+    beliefs, share = [FIRST_BELIEF[-1 not in pattern] for pattern, _ in patterns], FIRST_BELIEF[1]
+    rates: dict[str, dict[int, tuple[float, float]]] = {}
     for _ in range(ROUNDS):
-        belief = patterns.withColumn("good", F.col("texts") * probability)
-        by_kind = (F.col("texts") - F.col("good"), F.col("good"))
-        row = belief.agg(*[F.sum(kind) for kind in by_kind],
-                         *[F.sum(F.when(F.col(rule) == vote, kind)) for rule in rules for vote in VOTES
-                           for kind in by_kind]).first()
         # One more text of each kind, its votes spread evenly, so that no rate is 0.
-        bad, good, *counts = [value or 0.0 for value in row]
-        found = iter(counts)
-        rates = {rule: {vote: tuple((next(found) + 1 / len(VOTES)) / (of + 1) for of in (bad, good)) for vote in VOTES}
-                 for rule in rules}
-        share = (good + 1) / (bad + good + 2)
-        probability = _probability(rates, share)
+        counts = {(i, vote): [1 / len(VOTES)] * 2 for i in range(len(rules)) for vote in VOTES}
+        kinds = [1.0, 1.0]
+        for (pattern, texts), good in zip(patterns, beliefs):
+            for kind, part in enumerate((1 - good, good)):
+                kinds[kind] += texts * part
+                for i, vote in enumerate(pattern):
+                    counts[i, vote][kind] += texts * part
+        rates = {rule: {vote: (counts[i, vote][0] / kinds[0], counts[i, vote][1] / kinds[1]) for vote in VOTES}
+                 for i, rule in enumerate(rules)}
+        before, share = share, kinds[1] / sum(kinds)
+        odds = [math.log(share / (1 - share)) + sum(math.log(rates[r][v][1] / rates[r][v][0]) for r, v in zip(rules, pattern))
+                for pattern, _ in patterns]
+        beliefs = [1 / (1 + math.exp(-x)) for x in odds]
         if abs(share - before) < CHANGE:
             break
-        before = share
-    return probability
+    return _probability(rates, share)
 
 
 def judge_quality(measured: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.llm import line_dedup, mixing, near_duplicates, quality, sharding, url_filter, warc
+from docfold.llm import (decontamination, line_dedup, mixing, near_duplicates, quality, sharding, surrogates, url_filter,
+                         warc)
 from docfold.llm.words import word_count
 from docfold.operators.ordering import global_row_number
 from docfold.session import cut_lineage, run_dir
@@ -47,6 +48,18 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document and benchmark item that leaks into it, with the passage and its similarity."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.find_leaks(docs, _table(spark, folder, "benchmark"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "example key") -> DataFrame:
+    """Documents with made-up data in place of personal data; pass a secret ``key`` for texts that leave the house."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_entities(docs, key).select("doc_id", "text", "n_entities")
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether it is worth keeping.
 
