@@ -148,3 +148,13 @@ def judge_quality(measured: DataFrame) -> DataFrame:
     voted = measured.withColumns({f"_{name}": rule() for name, rule in RULES.items()})
     names = [f"_{name}" for name in RULES]
     return voted.withColumn("quality", estimate_rates(voted.select(*names))).drop(*names)
+
+
+def worth_keeping() -> Column:
+    """Whether a judged text passes: it has words enough, does not mostly repeat itself, and is likely good."""
+    return ~fails_outright() & (F.col("quality") >= 0.5)
+
+
+def fails_outright() -> Column:
+    """Fewer than 50 words, or more than half of the words in repeated windows."""
+    return (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)

@@ -66,11 +66,10 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     Documents of fewer than 50 words, or with half of their words in repeated windows, fail at once.
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     measured = cut_lineage(quality.text_statistics(docs).drop("text"))
     return quality.judge_quality(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"))
+        quality.fails_outright().alias("base_failed"), quality.worth_keeping().alias("kept"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
