@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docfold.functions.json import is_json
 from docfold.operators.documents import DOCUMENT_COLUMNS
 from docfold.session import cut_lineage, local_path
 
@@ -206,7 +207,7 @@ def bulk_send(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_IN
 
 def parsable(body: F.Column) -> F.Column:
     """Whether a response body is valid JSON."""
-    return F.try_parse_json(body).isNotNull()
+    return is_json(body)
 
 
 def response_items(responses: DataFrame, order_cols: tuple[str, ...] = ()) -> DataFrame:

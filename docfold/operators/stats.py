@@ -81,8 +81,8 @@ def train_genre_model(labels: DataFrame, terms: DataFrame, alpha: float = 1.0) -
     return weights, priors
 
 
-def score_genres(weights: DataFrame, priors: DataFrame, terms: DataFrame, top_k: int = 3) -> DataFrame:
-    """Top ``top_k`` genres per film by naive Bayes log-probability.
+def score_genres(weights: DataFrame, priors: DataFrame, terms: DataFrame, top_k: int | None = None) -> DataFrame:
+    """Genres per film ranked by naive Bayes log-probability: all, or the first ``top_k``.
 
     Only genres that share at least one term with the film are scored.
     """
@@ -93,11 +93,11 @@ def score_genres(weights: DataFrame, priors: DataFrame, terms: DataFrame, top_k:
               .select("film_id", "genre",
                       (F.col("log_prior") - F.col("length") * F.col("log_norm") + F.col("evidence")).alias("score")))
     w = Window.partitionBy("film_id").orderBy(F.col("score").desc(), F.col("genre").asc())
-    return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= top_k))
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked if top_k is None else ranked.where(F.col("rank") <= top_k)
 
 
-def genre_from_description(cat: Catalog, top_k: int = 3) -> DataFrame:
+def genre_from_description(cat: Catalog, top_k: int | None = None) -> DataFrame:
     """Suggested genres for films without genre links, learned from described films with genres."""
     labels = _named_genre_films(cat).join(cat.film_work.select(F.col("id").alias("film_id")), "film_id", "left_semi")
     unlabeled = cat.film_work.select("id").join(

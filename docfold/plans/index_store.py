@@ -5,6 +5,7 @@ Layout under the index root::
     log/batch=<n>/accepted=true/    documents written by batch n (version n, indexed_at)
     log/batch=<n>/accepted=false/   documents of batch n the strict mapping refuses, with the reason
     snapshots/snapshot=<n>/accepted=true/  the whole current index as of batch n (``compact``)
+    claims/batch=<n>.<owner>/  marks batch n as that of one writer run, which a replay then finds again
     cursors/<n>/     per-source high-water marks saved after batch n
     _mapping.json    the declared strict mapping, written when the index is created
     _LOAD_COMPLETE   marker written after a full load has written every document
@@ -55,9 +56,24 @@ class IndexStore:
         nums = [int(m.group(1)) for n in self._list("log") if (m := re.fullmatch(r"batch=(\d+)", n))]
         return sorted(nums)
 
-    def next_batch(self) -> int:
-        existing = self.batches()
-        return (existing[-1] + 1) if existing else 1
+    def _claims(self) -> dict[str, int]:
+        """Which batch each named writer run owns."""
+        found = (re.fullmatch(r"batch=(\d+)\.(.+)", name) for name in self._list("claims"))
+        return {m.group(2): int(m.group(1)) for m in found if m}
+
+    def next_batch(self, owner: str | None = None) -> int:
+        """The number of a new batch: above all batches, snapshots and claims of any writer.
+
+        With ``owner``, e.g. one micro-batch of a stream, the number is claimed
+        before anything is written, and a replay of that owner gets it again.
+        """
+        claims = self._claims()
+        if owner in claims:
+            return claims[owner]
+        batch = max([0, *self.batches(), *self.snapshots(), *claims.values()]) + 1
+        if owner is not None:
+            touch(self.spark, f"{self.root}/claims/batch={batch}.{owner}/_OWNED")
+        return batch
 
     # ---- documents
     def write_batch(self, docs: DataFrame, batch: int) -> None:

@@ -42,11 +42,13 @@ def full_index_load(cat: Catalog, store: IndexStore) -> DataFrame:
     instead of the index.  Returns the current index documents.
     """
     if not store.load_complete():
+        cat = cat.refreshed()
         store.create_if_absent(INDEX_MAPPING)
         marks = source_marks(cat)
         marks = cat.spark.createDataFrame(marks.collect(), marks.schema)  # three rows, fixed before the read
-        store.write_batch(full_documents(cat), FULL_LOAD_BATCH)
+        # Saved first: if the load stops, what changes before it is resumed is still found by the next pass.
         store.save_cursors(marks, FULL_LOAD_BATCH)
+        store.write_batch(full_documents(cat), FULL_LOAD_BATCH)
         store.mark_load_complete()
     return store.current().select(*DOCUMENT_COLUMNS)
 
@@ -79,6 +81,7 @@ def incremental_refresh(cat: Catalog, store: IndexStore, cursors: DataFrame | No
     stay proportional to the index, not its history.  Returns the documents
     upserted by this pass.
     """
+    cat = cat.refreshed()
     saved = store.cursors()
     cursor_table = saved if saved is not None else cursors
     if cursor_table is None:

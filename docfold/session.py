@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every docfold session relies on: UTC wall time for the
 # timestamp-without-time-zone columns, adaptive execution for skewed keys
 # (one person or genre may carry a third of all links) and small-partition
-# coalescing.
+# coalescing; checkpoint files go once nothing refers to their data any more.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -27,18 +28,20 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "docfold",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with docfold's recommended settings.
 
-    ``master=None`` leaves the master to spark-submit's configuration.
+    ``master=None`` and ``shuffle_partitions=None`` leave those settings to
+    spark-submit's configuration.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (builder
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -8,6 +8,8 @@ columns, so Parquet column pruning and filter pushdown stay intact.
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,7 +84,8 @@ class Catalog:
     """The catalogue and side tables under one base folder, read lazily.
 
     Attribute access (``cat.film_work``) returns the validated DataFrame;
-    each table is resolved once per catalogue object.
+    each table is resolved once per catalogue object, so that one pass sees
+    one state of it.  Repeated passes start from ``refreshed()``.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -90,6 +93,12 @@ class Catalog:
         self.base = base
         self._cache: dict[str, DataFrame] = {}
 
+    def refreshed(self) -> Catalog:
+        """The same catalogue as it is now, with files that were added since tables were first read."""
+        other = copy.copy(self)
+        other._cache = {}
+        return other
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)

@@ -97,3 +97,17 @@ def test_compaction_keeps_the_current_index(spark, sf001, tmp_path):
     current = {r["id"]: r for r in s.current().collect()}
     assert len(current) == docs.count()
     assert sum(1 for r in current.values() if r["title"] == "changed") == 5
+
+
+def test_passes_and_streams_see_new_films_and_never_share_a_batch(spark, tmp_path):
+    folder = write_catalog(spark, str(tmp_path / "cat"))
+    cat, s = Catalog(spark, folder), store(spark, tmp_path)
+    jobs.full_index_load(cat, s)
+    jobs.incremental_refresh(cat, s)
+    (spark.createDataFrame([("f7", "Added later", None, None, 5.0, "movie", T1, T1)], cat.film_work.schema)
+     .write.mode("append").parquet(f"{folder}/film_work.parquet"))
+    assert [r["id"] for r in jobs.incremental_refresh(cat, s).collect()] == ["f7"]
+    s.compact()
+    first = s.next_batch(owner="refresh-0")
+    assert first == max(s.batches()) + 1 and s.next_batch(owner="refresh-0") == first
+    assert s.next_batch(owner="refresh-1") == first + 1 and s.next_batch() == first + 2

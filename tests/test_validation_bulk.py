@@ -148,3 +148,12 @@ def test_failed_requests_are_resent(cat, tmp_path):
                                                               base_delay=0.01).collect()}
     assert len(out) == docs.count()
     assert all(r["attempts"] == 2 and r["status"] == "accepted" for r in out.values())
+
+
+def test_only_whole_json_values_are_json(spark):
+    from docfold.functions.json import is_json
+
+    good = ['{"id":"a"}', ' [1, 2] ', '"x"', "null"]
+    bad = ['{"id":"a"} x', "{}{}", "{}, {}", "{}]", "{}}", "{", "", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r[0] for r in rows.select(is_json(F.col("t"))).collect()] == [True] * len(good) + [False] * len(bad)
