@@ -86,7 +86,12 @@ def test_genre_suggestions_target_films_without_genre(spark, sf001):
         cat.genre_film_work.select(F.col("film_work_id").alias("id")), "id", "left_anti").collect()}
     rows = out.collect()
     assert rows and {r["film_id"] for r in rows} <= without
-    assert all(1 <= r["rank"] <= 3 for r in rows)
+    # Every scored genre comes back, ranked from 1 without gaps; a limit is the caller's.
+    ranks = {}
+    for r in rows:
+        ranks.setdefault(r["film_id"], []).append(r["rank"])
+    assert all(sorted(found) == list(range(1, len(found) + 1)) for found in ranks.values())
+    assert max(map(len, ranks.values())) > 3
 
 
 def test_term_document_frequency_within_5_percent(spark, sf001):
