@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.llm import (decontamination, line_dedup, mixing, near_duplicates, quality, sharding, surrogates, url_filter,
-                         warc)
+from docfold.llm import (decontamination, line_dedup, mixing, near_duplicates, quality, repeated_passages, sharding,
+                         surrogates, url_filter, warc)
 from docfold.llm.words import word_count
 from docfold.operators.ordering import global_row_number
 from docfold.session import cut_lineage, run_dir
@@ -54,6 +54,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(docs, _table(spark, folder, "benchmark"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 200 bytes or more that also stand elsewhere."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeated_passages(docs).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "example key") -> DataFrame:
     """Documents with made-up data in place of personal data; pass a secret ``key`` for texts that leave the house."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
