@@ -40,6 +40,7 @@ GRAM = 64
 GROUP_SEGMENTS = 2_000  # at most 0.7 MB of text for windows of 200 bytes
 SORTED_BYTES = 1_000_000  # text for one suffix array, and at most one group more
 BLOCK_WINDOWS = 1_000_000  # of a long text that are looked at together
+FRAME_ROWS = 200_000
 SEGMENT = "anchor long, content long, text_a long, text_b long, first long, windows int"
 RESULT = "kept binary, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>"
 TEXT_KEY = ["text_a", "text_b"]
@@ -71,8 +72,21 @@ def segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return hashes[(least[first] & low).astype(np.int64)], first, np.diff(np.append(first, len(least)))
 
 
+def _frames(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pd.DataFrame]:
+    """The columns of many small parts, put together into few frames."""
+    waiting, rows = [], 0
+    for part in parts:
+        waiting.append(part)
+        rows += len(part[0])
+        if rows >= FRAME_ROWS:
+            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*waiting)))))
+            waiting, rows = [], 0
+    if waiting:
+        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*waiting)))))
+
+
 def _all_segments(texts: DataFrame, length: int) -> DataFrame:
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for a, b, data in zip(batch["text_a"], batch["text_b"], batch["data"]):
                 for start in range(0, len(data) - length + 1, BLOCK_WINDOWS):
@@ -80,10 +94,10 @@ def _all_segments(texts: DataFrame, length: int) -> DataFrame:
                     anchors, first, windows = segments(block, length)
                     content = [xxhash.xxh3_64_intdigest(block[i:i + n + length - 1])
                                for i, n in zip(first.tolist(), windows.tolist())]
-                    yield pd.DataFrame({"anchor": anchors.view(np.int64),
-                                        "content": np.array(content, np.uint64).view(np.int64),
-                                        "text_a": a, "text_b": b, "first": first + start, "windows": windows})
-    return texts.mapInPandas(cut, SEGMENT)
+                    yield (anchors.view(np.int64), np.array(content, np.uint64).view(np.int64),
+                           np.full(len(first), a), np.full(len(first), b), first + start, windows)
+    names = ["anchor", "content", *TEXT_KEY, "first", "windows"]
+    return texts.mapInPandas(lambda batches: _frames(cut(batches), names), SEGMENT)
 
 
 def _sort_segments(length: int):
@@ -117,16 +131,19 @@ def _sort_segments(length: int):
 
 def _count_windows(crowded: DataFrame, length: int) -> DataFrame:
     """Runs of repeated windows among segments of anchors that are too frequent for one task."""
-    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for a, b, first, data in zip(batch["text_a"], batch["text_b"], batch["first"], batch["data"]):
                 n = len(data) - length + 1
-                yield pd.DataFrame({"digest": [xxhash.xxh3_128_digest(data[i:i + length]) for i in range(n)],
-                                    "text_a": a, "text_b": b, "first": np.arange(first, first + n), "windows": 1})
-
-    windows = crowded.mapInPandas(digests, "digest binary, text_a long, text_b long, first long, windows int")
-    repeated = windows.groupBy("digest").count().where("count > 1")
-    return windows.join(repeated, "digest", "left_semi").drop("digest")
+                digest = b"".join(xxhash.xxh3_128_digest(data[i:i + length]) for i in range(n))
+                yield (*np.frombuffer(digest, np.int64).reshape(-1, 2).T, np.full(n, a), np.full(n, b),
+                       np.arange(first, first + n), np.ones(n, np.int32))
+
+    key = ["digest_a", "digest_b"]
+    windows = crowded.mapInPandas(lambda batches: _frames(digests(batches), [*key, *TEXT_KEY, "first", "windows"]),
+                                  "digest_a long, digest_b long, text_a long, text_b long, first long, windows int")
+    repeated = windows.groupBy(key).count().where("count > 1")
+    return windows.join(repeated, key, "left_semi").drop(*key)
 
 
 def _cut_out(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
