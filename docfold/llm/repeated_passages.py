@@ -13,7 +13,7 @@ copied as a whole, so only the rest is sorted:
    copied passage.  Their text, once for all equal ones, is dealt out by anchor; each task
    builds suffix arrays by difference cover (``suffix_array``) and compares neighbours.
 
-An anchor with more than GROUP_SEGMENTS different segments would be too much for one
+An anchor whose different segments may exceed GROUP_BYTES would be too much for one
 task.  Its windows are counted one by one instead, by a digest of 128 bits.
 
 Texts are known by a digest, so ids may be null or repeat.  Null texts count as empty;
@@ -24,6 +24,7 @@ those that have the name of a new one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,7 @@ from docfold.session import run_dir
 
 LENGTH = 200
 GRAM = 64
-GROUP_SEGMENTS = 2_000  # at most 0.7 MB of text for windows of 200 bytes
+GROUP_BYTES = 1_000_000
 SORTED_BYTES = 1_000_000  # text for one suffix array, and at most one group more
 BLOCK_WINDOWS = 1_000_000  # of a long text that are looked at together
 FRAME_ROWS = 200_000
@@ -116,16 +117,18 @@ def _sort_segments(length: int):
                              "first": rows["first"].to_numpy()[row] + begin - offsets[row], "windows": end - begin})
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [], 0
+        rows = None
         for batch in batches:
-            for _, group in batch.groupby("anchor", sort=False):
-                if size > SORTED_BYTES and group["anchor"].iloc[0] != waiting[-1]["anchor"].iloc[0]:
-                    yield runs(pd.concat(waiting))
-                    waiting, size = [], 0
-                waiting.append(group)
-                size += group["data"].str.len().sum()
-        if waiting:
-            yield runs(pd.concat(waiting))
+            rows = batch if rows is None else pd.concat([rows, batch])
+            anchors, sizes = rows["anchor"].to_numpy(), rows["data"].str.len().to_numpy()
+            groups = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+            part = (np.cumsum(sizes) - sizes)[groups] // SORTED_BYTES
+            cuts = [0, *groups[1:][part[1:] != part[:-1]]]
+            for start, end in pairwise(cuts):
+                yield runs(rows[start:end])
+            rows = rows[cuts[-1]:]  # its last group may go on in the next batch
+        if rows is not None:
+            yield runs(rows)
     return sort
 
 
@@ -193,9 +196,10 @@ def repeated_runs(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     wanted = contents.join(mixed, "anchor").select("anchor", "content", "different", "place.*")
     pieces = written(_cut_out(texts, wanted, length), "pieces")
     run = "text_a long, text_b long, first long, windows int"
-    in_order = (pieces.where(F.col("different") <= GROUP_SEGMENTS).select("anchor", *TEXT_KEY, "first", "data")
+    fits = F.col("different") * 2 * length <= GROUP_BYTES  # a segment is shorter than two windows
+    in_order = (pieces.where(fits).select("anchor", *TEXT_KEY, "first", "data")
                 .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_sort_segments(length), run))
-    crowded = _count_windows(pieces.where(F.col("different") > GROUP_SEGMENTS), length)
+    crowded = _count_windows(pieces.where(~fits), length)
     return whole.select(*TEXT_KEY, "first", "windows").unionByName(in_order).unionByName(crowded)
 
 

@@ -37,9 +37,9 @@ def _texts() -> list[str | None]:
             passage + make(10) + passage, make(5000)]
 
 
-@pytest.mark.parametrize("group", [repeated_passages.GROUP_SEGMENTS, 3])
+@pytest.mark.parametrize("group", [repeated_passages.GROUP_BYTES, 1200])
 def test_repeated_passages_match_brute_force(spark, monkeypatch, group):
-    monkeypatch.setattr(repeated_passages, "GROUP_SEGMENTS", group)
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group)
     monkeypatch.setattr(repeated_passages, "BLOCK_WINDOWS", 700)
     monkeypatch.setattr(repeated_passages, "SORTED_BYTES", 3000)
     texts = _texts()
