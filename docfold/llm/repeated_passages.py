@@ -183,7 +183,8 @@ def repeated_runs(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     value = F.col(f"`{text}`")
     texts = docs.where(F.octet_length(value) >= length).select(*_keyed(value), value.cast("binary").alias("data"))
     found = _all_segments(texts, length)
-    frequent = found.groupBy("anchor").count().where("count > 1")
+    # Written, so that the join reads plain shuffles, which adaptive execution can split at a hot anchor.
+    frequent = written(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     found = written(found.join(frequent, "anchor", "left_semi"), "segments")
 
     place = F.min(F.struct(*TEXT_KEY, "first", "windows")).alias("place")
