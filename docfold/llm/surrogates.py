@@ -36,16 +36,17 @@ SYLLABLES = {
     "cyrillic": ["бар", "вел", "гор", "дан", "зар", "кор", "лан", "мар", "нор", "пел", "рос", "сел", "тор", "фер", "хар", "чер"]}
 
 # Alternatives are tried in this order.  No match starts or ends inside a longer number or word.
+# Each begins with a test of one character, which rules out most places in a text at once.
 PATTERNS = {
-    "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}",
-    "secret": r"""(?<=(?i:token|secret|password|api_key)\s{0,2}[=:]\s{0,2}["'])[^"'\s]{8,}(?=["'])""",
+    "email": r"(?:(?<![\w.%+-])|\G)[\w.%+-]++@[\w-]+(?:\.[\w-]+){0,126}\.\p{L}{2,}",
+    "secret": r"""(?<=["'])(?<=(?i:token|secret|password|api_key)\s{0,2}[=:]\s{0,2}["'])[^"'\s]{8,}(?=["'])""",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "card": r"(?<![\d.])\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "ip_address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "social_security": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
-             r"|(?<![\d.])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\d)",
+    "card": r"(?=\d)(?<![\d.])\d{4}(?:[ -]?\d{4}){3}(?!\d)",
+    "ip_address": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "social_security": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "phone": r"(?=[\d+(])(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
+             r"|(?=\+)(?<![\d.])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\d)",
     "person": r"\b(?:" + "|".join(TITLES["f"] + TITLES["m"]) + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
 }
 ANY = "(?U)(?:" + "|".join(PATTERNS.values()) + ")"
