@@ -5,7 +5,8 @@
     python -m docfold resume     --catalog /data/catalogue --index /shared/film-index
     python -m docfold query NAME --catalog /data/catalogue --out /shared/reports/NAME
 
-``--master`` defaults to the one spark-submit passes (or PySpark's local default).
+``--catalog`` of the three jobs may also be a database, as a JDBC address.  ``--server``
+names a search server that gets the documents too.  ``--master`` defaults to the one spark-submit passes (or PySpark's local default).
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from docfold.operators.bulk import HttpTransport
 from docfold.plans import jobs, queries
 from docfold.plans.index_store import IndexStore
 from docfold.session import build_session
-from docfold.sources.catalog import Catalog
+from docfold.sources.catalog import Catalog, JdbcCatalog
 
 
 def _query_names() -> list[str]:
@@ -34,6 +36,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         p = sub.add_parser(name)
         p.add_argument("--catalog", required=True)
         p.add_argument("--index", required=True)
+        p.add_argument("--server", help="address of a search server that also gets the documents")
+        if name == "refresh":
+            p.add_argument("--look-back", type=int, default=0, help="seconds before the last pass to read again")
     q = sub.add_parser("query")
     q.add_argument("name", choices=_query_names())
     q.add_argument("--catalog", required=True)
@@ -46,14 +51,17 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "query":
         getattr(queries, args.name)(spark, args.catalog).write.mode("errorifexists").parquet(args.out)
         return 0
-    cat = Catalog(spark, args.catalog)
+    from_database = args.catalog.startswith("jdbc:")
+    cat = JdbcCatalog(spark, args.catalog) if from_database else Catalog(spark, args.catalog)
+    transport = HttpTransport(args.server) if args.server else None
     store = IndexStore(spark, args.index)
     if args.command == "full-load":
-        jobs.full_index_load(cat, store)
+        jobs.full_index_load(cat, store, transport)
     elif args.command == "resume":
-        jobs.resume_interrupted_load(cat, store)
+        jobs.resume_interrupted_load(cat, store, transport=transport)
     else:
-        jobs.incremental_refresh(cat, store, cat.sync_cursors)
+        jobs.incremental_refresh(cat, store, None if from_database else cat.sync_cursors,
+                                 look_back=args.look_back, transport=transport)
     return 0
 
 

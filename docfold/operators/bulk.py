@@ -11,20 +11,18 @@ the driver.
 
 from __future__ import annotations
 
+import itertools
 import json
-import os
 import time
-import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docfold.functions.json import is_json
 from docfold.operators.documents import DOCUMENT_COLUMNS
-from docfold.session import cut_lineage, local_path
+from docfold.session import cut_lineage
 
 DEFAULT_INDEX = "movies"
 BULK_BATCH_SIZE = 200
@@ -53,51 +51,6 @@ def write_ndjson(encoded: DataFrame, path: str) -> None:
      .write.mode("errorifexists").text(path))
 
 
-def bulk_batches(docs: DataFrame, batch_size: int = BULK_BATCH_SIZE) -> DataFrame:
-    """Assign each document to a request of at most ``batch_size`` documents.
-
-    Batches are formed within partitions (no shuffle): the batch id combines
-    the partition index with the row's position in its partition.
-    """
-    mono = F.monotonically_increasing_id()
-    part = F.shiftright(mono, _LOCAL_BITS)
-    local = mono.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    batch = part * F.lit(1 << 26) + F.floor(local / batch_size)
-    return docs.select("id", batch.cast("long").alias("batch"))
-
-
-class FileTransport:
-    """Writes each request body to its own file in a folder and answers like an index.
-
-    The stand-in for an HTTP client when no search server is reachable; the
-    folder must be shared by the executors.  ``reject`` optionally names ids
-    to answer with an error, to exercise retry handling.
-    """
-
-    def __init__(self, folder: str, reject: Callable[[str, int], bool] | None = None,
-                 index_name: str = DEFAULT_INDEX):
-        self.folder = folder
-        self.reject = reject
-        self.index_name = index_name
-
-    def __call__(self, body: str, ids: list[str], attempt: int = 1) -> tuple[int, str]:
-        folder = local_path(self.folder)
-        os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, f"bulk-{uuid.uuid4().hex}.ndjson"), "w", encoding="utf-8") as f:
-            f.write(body)
-        items, errors = [], False
-        for doc_id in ids:
-            if self.reject is not None and self.reject(doc_id, attempt):
-                errors = True
-                items.append({"index": {"_index": self.index_name, "_id": doc_id, "status": 429,
-                                        "error": {"type": "es_rejected_execution_exception",
-                                                  "reason": "queue full"}}})
-            else:
-                items.append({"index": {"_index": self.index_name, "_id": doc_id, "status": 201,
-                                        "result": "created"}})
-        return 200, json.dumps({"took": 0, "errors": errors, "items": items})
-
-
 class HttpTransport:
     """Posts each request body to a search server's ``_bulk`` endpoint.
 
@@ -137,72 +90,65 @@ class HttpTransport:
         return status, text
 
 
-_SEND_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("ids", T.ArrayType(T.StringType())),
-    T.StructField("documents", T.IntegerType()),
-    T.StructField("bytes", T.LongType()), T.StructField("status_code", T.IntegerType()),
-    T.StructField("body", T.StringType())])
+_REQUESTS = "request_id long, ids array<string>, documents int, bytes long, body string"
+_RESPONSES = "request_id long, ids array<string>, documents int, bytes long, status_code int, body string"
 
 
-def bulk_send(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_INDEX,
-              batch_size: int = BULK_BATCH_SIZE, attempt: int = 1, max_bytes: int | None = None) -> DataFrame:
-    """Send documents in requests of at most ``batch_size`` and return each response.
-
-    ``max_bytes`` also bounds a request's body size (a single larger document
-    still goes alone), which keeps requests of long descriptions within the
-    server's limit.
-
-    Output: ``request_id, ids, documents, bytes, status_code, body`` (the
-    response body).  Requests are numbered within each task: the id is the
-    partition index times 2^26 plus the request's sequence number.  Each
-    request body is action and document lines ending in a newline.  Sending
-    is a side effect of evaluating the result, so write the result once
-    (re-evaluation re-sends, which an index upsert by id tolerates).  The
-    transport is called as ``transport(body, ids, attempt)``
-    and returns ``(status_code, response_body)``.
-    """
-    encoded = bulk_ndjson(docs, index_name)
+def bulk_requests(docs: DataFrame, index_name: str = DEFAULT_INDEX, batch_size: int = BULK_BATCH_SIZE,
+                  max_bytes: int | None = None) -> DataFrame:
+    """Documents packed into request bodies of at most ``batch_size`` documents.
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``max_bytes`` also bounds a body's size (a single larger document still
+    goes alone), which keeps requests of long descriptions within the
+    server's limit.  Each body is action and document lines ending in a
+    newline.  Output: ``request_id, ids, documents, bytes, body``; the id is
+    the partition index times 2^26 plus the request's number in it.
+    """
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        base = TaskContext.get().partitionId() << 26
-        sequence = [0]
-        buf_ids: list[str] = []
-        buf_lines: list[str] = []
-        buf_bytes = [0]
-        out = []
-
-        def flush():
-            body = "".join(buf_lines)
-            status, response = transport(body, list(buf_ids), attempt)
-            out.append((base + sequence[0], list(buf_ids), len(buf_ids), len(body.encode("utf-8")),
-                        int(status), response))
-            sequence[0] += 1
-            buf_ids.clear()
-            buf_lines.clear()
-            buf_bytes[0] = 0
-
+        numbers = itertools.count(TaskContext.get().partitionId() << 26)
+        columns = ["request_id", "ids", "documents", "bytes", "body"]
+        ids, pairs, size = [], [], 0
         for pdf in batches:
+            full = []
             for doc_id, action, document in zip(pdf["id"], pdf["action"], pdf["document"]):
                 pair = f"{action}\n{document}\n"
-                size = len(pair.encode("utf-8"))
-                if max_bytes and buf_ids and buf_bytes[0] + size > max_bytes:
-                    flush()
-                buf_ids.append(doc_id)
-                buf_lines.append(pair)
-                buf_bytes[0] += size
-                if len(buf_ids) >= batch_size:
-                    flush()
-            if out:
-                yield pd.DataFrame(out, columns=[f.name for f in _SEND_SCHEMA.fields])
-                out.clear()
-        if buf_ids:
-            flush()
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in _SEND_SCHEMA.fields])
-
-    return encoded.mapInPandas(send, _SEND_SCHEMA)
+                pair_size = len(pair.encode("utf-8"))
+                if ids and (len(ids) == batch_size or (max_bytes and size + pair_size > max_bytes)):
+                    full.append((next(numbers), ids, len(ids), size, "".join(pairs)))
+                    ids, pairs, size = [], [], 0
+                ids.append(doc_id)
+                pairs.append(pair)
+                size += pair_size
+            if full:
+                yield pd.DataFrame(full, columns=columns)
+        if ids:
+            yield pd.DataFrame([(next(numbers), ids, len(ids), size, "".join(pairs))], columns=columns)
+
+    return bulk_ndjson(docs, index_name).mapInPandas(pack, _REQUESTS)
+
+
+def send_requests(requests: DataFrame, transport: Callable, attempt: int = 1) -> DataFrame:
+    """Send each request and return its response: ``request_id, ids, documents, bytes, status_code, body``.
+
+    The transport is called on the executors as ``transport(body, ids,
+    attempt)`` and returns ``(status_code, response_body)``.  Sending is a
+    side effect of evaluating the result, so write the result once
+    (re-evaluation re-sends, which an index upsert by id tolerates).
+    """
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            answers = [transport(body, list(ids), attempt) for body, ids in zip(pdf["body"], pdf["ids"])]
+            yield pdf.assign(status_code=[int(status) for status, _ in answers], body=[text for _, text in answers])
+
+    return requests.mapInPandas(send, _RESPONSES)
+
+
+def bulk_send(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_INDEX,
+              batch_size: int = BULK_BATCH_SIZE, attempt: int = 1, max_bytes: int | None = None) -> DataFrame:
+    """Pack documents into bounded requests, send them and return each response."""
+    return send_requests(bulk_requests(docs, index_name, batch_size, max_bytes), transport, attempt)
 
 
 def parsable(body: F.Column) -> F.Column:
@@ -261,20 +207,23 @@ def pending_resend(responses: DataFrame) -> DataFrame:
 
 
 def document_outcomes(sent: DataFrame) -> DataFrame:
-    """One row per sent document: ``film_id, failed, error_type``.
+    """One row per sent document: ``film_id, failed, temporary, error_type``.
 
     Each document is matched to the response item at its position in its
     request.  A document without an item (the request failed or its
     response is unreadable) counts as failed, with error type
-    ``request_failed``.
+    ``request_failed``.  Errors are temporary unless the status of the item,
+    or else of the request, is 4xx other than 429: sending the same document
+    again cannot mend those.
     """
-    per_doc = sent.select("request_id", F.posexplode("ids").alias("position", "film_id"))
+    per_doc = sent.select("request_id", "status_code", F.posexplode("ids").alias("position", "film_id"))
     items = response_items(sent.select(F.col("request_id").alias("response_id"), "body")).select(
-        F.col("response_id").alias("request_id"), "position", F.col("failed").alias("_failed"),
+        F.col("response_id").alias("request_id"), "position", F.col("failed").alias("_failed"), "status",
         F.col("error_type").alias("_error"))
     joined = per_doc.join(items, ["request_id", "position"], "left")
-    return joined.select("film_id",
-                         F.coalesce("_failed", F.lit(True)).alias("failed"),
+    status = F.coalesce("status", "status_code")
+    return joined.select("film_id", F.coalesce("_failed", F.lit(True)).alias("failed"),
+                         (~status.between(400, 499) | (status == 429)).alias("temporary"),
                          F.when(F.col("_failed").isNull(), F.lit("request_failed"))
                          .otherwise(F.col("_error")).alias("error_type"))
 
@@ -282,12 +231,12 @@ def document_outcomes(sent: DataFrame) -> DataFrame:
 def resend_until_accepted(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_INDEX,
                           batch_size: int = BULK_BATCH_SIZE, max_rounds: int = 5,
                           base_delay: float = 0.1, max_delay: float = 10.0) -> DataFrame:
-    """Send, then resend the rejected documents with exponential backoff, round after round.
+    """Send, then resend documents with temporary errors, with exponential backoff, round after round.
 
     Each round's item outcomes are materialized in the shared checkpoint
     folder, so a retry never re-sends an earlier round.  Returns one row per
-    document: ``film_id, attempts, status`` ('accepted' or 'given_up') and
-    the last error type.
+    document: ``film_id, attempts, status`` ('accepted', 'rejected' for good,
+    or 'given_up' after the last round) and the last error type.
     """
     pending = docs
     outcomes = None
@@ -295,14 +244,14 @@ def resend_until_accepted(docs: DataFrame, transport: Callable, index_name: str
         sent = cut_lineage(bulk_send(pending, transport, index_name, batch_size, attempt))
         items = cut_lineage(document_outcomes(sent).withColumn("attempt", F.lit(attempt)))
         outcomes = items if outcomes is None else outcomes.unionByName(items)
-        failed = items.where(F.col("failed")).select(F.col("film_id").alias("id")).distinct()
+        failed = items.where(F.col("failed") & F.col("temporary")).select(F.col("film_id").alias("id")).distinct()
         if failed.isEmpty():
             break
         pending = docs.join(failed, "id", "left_semi")
         if attempt < max_rounds:
             time.sleep(min(max_delay, base_delay * 2 ** (attempt - 1)))
-    last = F.max_by(F.struct("failed", "error_type"), "attempt")
+    last = F.max_by(F.struct("failed", "temporary", "error_type"), "attempt")
+    status = F.when(~F.col("l.failed"), "accepted").when(F.col("l.temporary"), "given_up").otherwise("rejected")
     return (outcomes.groupBy("film_id").agg(last.alias("l"), F.max("attempt").alias("attempts"))
-            .select("film_id", F.col("attempts").cast("int").alias("attempts"),
-                    F.when(F.col("l.failed"), "given_up").otherwise("accepted").alias("status"),
+            .select("film_id", F.col("attempts").cast("int").alias("attempts"), status.alias("status"),
                     F.when(F.col("l.failed"), F.col("l.error_type")).alias("last_error")))

@@ -26,14 +26,15 @@ POLLED_SOURCES = ("person", "genre", "film_work")
 Marks = dict  # source name -> high-water mark as 'yyyy-MM-dd HH:mm:ss[.ffffff]' text, or None
 
 
-def read_marks(cursors: DataFrame, sources: tuple[str, ...] = POLLED_SOURCES) -> Marks:
+def read_marks(cursors: DataFrame, sources: tuple[str, ...] = POLLED_SOURCES, look_back: int = 0) -> Marks:
     """The saved high-water mark of each polled source (None when missing or null).
 
     The cursor table holds one row per source, so this collects at most
-    ``len(sources)`` values.
+    ``len(sources)`` values.  ``look_back`` seconds are taken off each mark.
     """
+    mark = F.col("high_water") - F.make_dt_interval(secs=F.lit(look_back))
     rows = (cursors.where(F.col("source").isin(*sources))
-            .select("source", F.col("high_water").cast("string").alias("mark"))
+            .select("source", mark.cast("string").alias("mark"))
             .collect())
     marks = {s: None for s in sources}
     for row in rows:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docfold.functions.text import normal_form
 from docfold.operators.documents import ROLES, genre_links
+from docfold.session import cut_lineage
 from docfold.sources.catalog import Catalog
 
 
@@ -154,11 +155,13 @@ def probable_duplicate_films(cat: Catalog, min_shared: int = 2) -> DataFrame:
     Any pair sharing ``min_shared`` people shares one offered person, so the
     candidates are complete; they are then verified by an exact count.
     """
-    titled = (cat.film_work.where(F.col("title").isNotNull())
-              .select(F.col("id").alias("film_id"), normal_form(F.col("title")).alias("norm")))
-    credits = (cat.person_film_work.where(F.col("person_id").isNotNull())
-               .select(F.col("film_work_id").alias("film_id"), "person_id").distinct())
-    tp = titled.join(credits, "film_id", "inner")
+    titled = cut_lineage(cat.film_work.where(F.col("title").isNotNull())
+                         .select(F.col("id").alias("film_id"), normal_form(F.col("title")).alias("norm")).distinct())
+    repeated = titled.groupBy("norm").agg(F.count(F.lit(1)).alias("_films")).where(F.col("_films") > 1)
+    credits = cat.person_film_work.where(F.col("person_id").isNotNull()).select(
+        F.col("film_work_id").alias("film_id"), "person_id")
+    # Few titles repeat, so few links are left for the steps below.
+    tp = cut_lineage(credits.join(titled.join(repeated, "norm", "left_semi"), "film_id").distinct())
     freq = tp.groupBy("norm", "person_id").agg(F.count(F.lit(1)).alias("_freq"))
     ranked = tp.join(freq, ["norm", "person_id"], "inner")
     w = Window.partitionBy("film_id").orderBy(F.col("_freq").desc(), F.col("person_id").desc())
@@ -168,8 +171,8 @@ def probable_duplicate_films(cat: Catalog, min_shared: int = 2) -> DataFrame:
     candidates = (a.join(b, (F.col("a.norm") == F.col("b.norm")) & (F.col("a.person_id") == F.col("b.person_id"))
                          & (F.col("a.film_id") < F.col("b.film_id")), "inner")
                   .select(F.col("a.film_id").alias("film_a"), F.col("b.film_id").alias("film_b")).distinct())
-    pa = credits.select(F.col("film_id").alias("film_a"), F.col("person_id"))
-    pb = credits.select(F.col("film_id").alias("film_b"), F.col("person_id"))
+    pa = tp.select(F.col("film_id").alias("film_a"), "person_id")
+    pb = tp.select(F.col("film_id").alias("film_b"), "person_id")
     shared = (candidates.join(pa, "film_a", "inner").join(pb, ["film_b", "person_id"], "inner")
               .groupBy("film_a", "film_b").agg(F.count_distinct("person_id").alias("shared_people")))
     return shared.where(F.col("shared_people") >= min_shared)

@@ -3,8 +3,8 @@
 Each job is a lazy Spark plan ending in writes to an ``IndexStore``; the
 ordering of the writes is what makes the jobs safe to rerun:
 
-* documents are written before the load is marked complete, and before the
-  cursors move, so a crash never records progress that was not written;
+* documents are written, and sent if a search server is given, before the load is marked
+  complete and before the cursors move, so a crash never records progress that was not made;
 * per-source marks are taken before the documents are read, so a change
   committed during the run is picked up by the next pass instead of lost;
 * rewriting a batch replaces it, and an upsert of the same documents leaves
@@ -13,10 +13,13 @@ ordering of the writes is what makes the jobs safe to rerun:
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfold.operators.bulk import bulk_reject_report, bulk_send, unparsable_responses
+from docfold.operators.bulk import bulk_reject_report, bulk_requests, resend_until_accepted, unparsable_responses
 from docfold.operators.changes import advance_cursors, affected_films, read_marks
 from docfold.operators.documents import DOCUMENT_COLUMNS, full_documents, incremental_documents
 from docfold.operators.index import missing_from_index
@@ -28,18 +31,23 @@ from docfold.sources.catalog import Catalog
 FULL_LOAD_BATCH = 0
 
 
+class DeliveryError(RuntimeError):
+    """The search server did not take all documents; load marks and cursors stay, so a rerun sends them again."""
+
+
 def source_marks(cat: Catalog) -> DataFrame:
     """The newest ``updated_at`` of each polled source (one row per source)."""
     empty = cat.spark.createDataFrame([], "source string, high_water timestamp_ntz, saved_at timestamp_ntz")
     return advance_cursors(cat, empty).select("source", "high_water")
 
 
-def full_index_load(cat: Catalog, store: IndexStore) -> DataFrame:
+def full_index_load(cat: Catalog, store: IndexStore, transport: Callable | None = None) -> DataFrame:
     """Create and fill the index with every full-load document unless a completed load exists.
 
     Marks taken before reading are saved with the load; documents refused by
     the strict mapping go to the batch's refused partition with their reason
-    instead of the index.  Returns the current index documents.
+    instead of the index.  With ``transport``, the documents are also sent to a
+    search server.  Returns the current index documents.
     """
     if not store.load_complete():
         cat = cat.refreshed()
@@ -49,15 +57,20 @@ def full_index_load(cat: Catalog, store: IndexStore) -> DataFrame:
         # Saved first: if the load stops, what changes before it is resumed is still found by the next pass.
         store.save_cursors(marks, FULL_LOAD_BATCH)
         store.write_batch(full_documents(cat), FULL_LOAD_BATCH)
+        if transport:
+            deliver(store.batch_documents(FULL_LOAD_BATCH), store, transport)
         store.mark_load_complete()
     return store.current().select(*DOCUMENT_COLUMNS)
 
 
-def resume_interrupted_load(cat: Catalog, store: IndexStore, log: DataFrame | None = None) -> DataFrame:
+def resume_interrupted_load(cat: Catalog, store: IndexStore, log: DataFrame | None = None,
+                            transport: Callable | None = None) -> DataFrame:
     """Finish a stopped full load: write only the full-load documents the index lacks.
 
     ``log`` is the index's version log (the store's own log by default).
-    Returns the documents written by this run; marks the load complete after.
+    With ``transport``, the whole index is sent, since nobody knows what the
+    stopped load had sent.  Returns the documents written by this run; marks
+    the load complete after.
     """
     if store.load_complete():
         return cat.spark.createDataFrame([], full_documents(cat).schema)
@@ -66,27 +79,32 @@ def resume_interrupted_load(cat: Catalog, store: IndexStore, log: DataFrame | No
     missing = missing_from_index(full_documents(cat), current_log)
     batch = store.next_batch()
     store.write_batch(missing, batch)
+    if transport:
+        deliver(store.current().select(*DOCUMENT_COLUMNS), store, transport)
     store.mark_load_complete()
     return store.batch_documents(batch)
 
 
 def incremental_refresh(cat: Catalog, store: IndexStore, cursors: DataFrame | None = None,
-                        compact_every: int | None = 20) -> DataFrame:
+                        compact_every: int | None = 20, look_back: int = 0,
+                        transport: Callable | None = None) -> DataFrame:
     """One polling pass: rebuild and upsert every film affected since the saved cursors.
 
     Cursors come from the store when it has saved any, else from ``cursors``.
     The new marks are computed from the data before the documents are read,
     and saved only after the documents are written.  With ``compact_every``,
     every n-th batch also writes a snapshot of the current index so reads
-    stay proportional to the index, not its history.  Returns the documents
-    upserted by this pass.
+    stay proportional to the index, not its history.  ``look_back`` seconds
+    before each mark are read again, for rows whose transaction was committed
+    only after later ones had been seen.  With ``transport``, the documents are
+    also sent to a search server.  Returns the documents upserted by this pass.
     """
     cat = cat.refreshed()
     saved = store.cursors()
     cursor_table = saved if saved is not None else cursors
     if cursor_table is None:
         cursor_table = cat.spark.createDataFrame([], "source string, high_water timestamp_ntz, saved_at timestamp_ntz")
-    marks = read_marks(cursor_table)
+    marks = read_marks(cursor_table, look_back=look_back)
     advanced = advance_cursors(cat, cursor_table)
     new_marks = cat.spark.createDataFrame(advanced.collect(), advanced.schema)  # three rows
     # The id set restricts three scans; materialize it once instead of re-deriving it per scan.
@@ -94,6 +112,8 @@ def incremental_refresh(cat: Catalog, store: IndexStore, cursors: DataFrame | No
     docs = incremental_documents(cat, affected)
     batch = store.next_batch()
     store.write_batch(docs, batch)
+    if transport:
+        deliver(store.batch_documents(batch), store, transport)
     store.save_cursors(new_marks.select("source", F.coalesce("high_water", "old_mark").alias("high_water")), batch)
     if compact_every and batch % compact_every == 0:
         store.compact()
@@ -128,7 +148,20 @@ def store_bulk_rejects(responses: DataFrame, root: str) -> DataFrame:
     return write_table(bulk_reject_report(responses), f"{root}/rejects")
 
 
-def send_in_batches(docs: DataFrame, transport, root: str, batch_size: int = 200) -> DataFrame:
-    """Send documents in bulk requests, store each request's response, return (id, batch)."""
-    sent = write_table(bulk_send(docs, transport, batch_size=batch_size), f"{root}/responses")
-    return sent.select(F.explode("ids").alias("id"), F.col("request_id").alias("batch"))
+def store_requests(docs: DataFrame, root: str, batch_size: int = 200) -> DataFrame:
+    """Write the bulk requests of ``docs`` to ``<root>/requests``, one row each, ready for ``send_requests``."""
+    return write_table(bulk_requests(docs, batch_size=batch_size), f"{root}/requests")
+
+
+def deliver(docs: DataFrame, store: IndexStore, transport: Callable) -> DataFrame:
+    """Send documents to the search server and store each one's outcome below the index folder.
+
+    Raises ``DeliveryError`` if any document still met a temporary error
+    after the last attempt; documents that the server rejects for good are
+    only recorded.
+    """
+    outcomes = write_table(resend_until_accepted(docs, transport), f"{store.root}/deliveries/{uuid.uuid4().hex}")
+    undelivered = outcomes.where(F.col("status") == "given_up").count()
+    if undelivered:
+        raise DeliveryError(f"{undelivered} documents could not be delivered; run the job again")
+    return outcomes

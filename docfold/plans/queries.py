@@ -184,7 +184,7 @@ def nested_people_records(spark: SparkSession, base: str) -> DataFrame:
 
 def typed_index_fields(spark: SparkSession, base: str) -> DataFrame:
     """Keyword, raw-title and 32-bit rating fields of every canonical document."""
-    return documents.typed_index_fields(documents.canonical_documents(_cat(spark, base)))
+    return documents.typed_index_fields(documents.build_documents(_cat(spark, base), people=False))
 
 
 # ---------------------------------------------------------------- index
@@ -199,7 +199,7 @@ def upsert_index(spark: SparkSession, base: str) -> DataFrame:
     cat = _cat(spark, base)
     affected = cut_lineage(changes.affected_films(cat, _marks(cat)).select("id"))
     delta = documents.canonical_documents(cat, affected)
-    snapshot = index.upsert(index.latest_document_versions(cat.movie_index), delta)
+    snapshot = index.upsert(cat.movie_index, delta)
     return jobs.write_table(snapshot, run_dir(spark, "index-snapshot"))
 
 
@@ -232,10 +232,9 @@ def document_field_changes(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- bulk
 
 def bulk_batches(spark: SparkSession, base: str) -> DataFrame:
-    """Send every first-load document in requests of at most 200; the request of each document."""
-    root = run_dir(spark, "bulk-batches")
-    return jobs.send_in_batches(documents.full_documents(_cat(spark, base)),
-                                bulk.FileTransport(f"{root}/requests"), root)
+    """Request bodies of at most 200 first-load documents, written to a table; the request of each document."""
+    requests = jobs.store_requests(documents.full_documents(_cat(spark, base)), run_dir(spark, "bulk-batches"))
+    return requests.select(F.explode("ids").alias("id"), F.col("request_id").alias("batch"))
 
 
 def bulk_ndjson_export(spark: SparkSession, base: str) -> DataFrame:
@@ -246,10 +245,8 @@ def bulk_ndjson_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bulk_send(spark: SparkSession, base: str) -> DataFrame:
-    """Deliver every first-load document in bounded requests and collect the responses."""
-    root = run_dir(spark, "bulk-send")
-    sent = bulk.bulk_send(documents.full_documents(_cat(spark, base)), bulk.FileTransport(f"{root}/requests"))
-    return jobs.write_table(sent, f"{root}/responses")
+    """The bulk requests of every first-load document, written to a table for ``operators.bulk.send_requests``."""
+    return jobs.store_requests(documents.full_documents(_cat(spark, base)), run_dir(spark, "bulk-send"))
 
 
 def bulk_reject_report(spark: SparkSession, base: str) -> DataFrame:
@@ -267,14 +264,6 @@ def pending_resend(spark: SparkSession, base: str) -> DataFrame:
     return bulk.pending_resend(_cat(spark, base).bulk_responses)
 
 
-def resend_until_accepted(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild and resend the pending films' documents until accepted or given up."""
-    cat = _cat(spark, base)
-    pending = cut_lineage(bulk.pending_resend(cat.bulk_responses).select(F.col("film_id").alias("id")))
-    docs = documents.canonical_documents(cat, pending)
-    return bulk.resend_until_accepted(docs, bulk.FileTransport(run_dir(spark, "resend")))
-
-
 # ---------------------------------------------------------------- submissions
 
 def submission_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -290,7 +279,7 @@ def latest_valid_submission(spark: SparkSession, base: str) -> DataFrame:
 def apply_submissions(spark: SparkSession, base: str) -> DataFrame:
     """The index after upserting the latest valid submitted documents."""
     cat = _cat(spark, base)
-    snapshot = validation.apply_submissions(index.latest_document_versions(cat.movie_index), cat.doc_submissions)
+    snapshot = validation.apply_submissions(cat.movie_index, cat.doc_submissions)
     return jobs.write_table(snapshot, run_dir(spark, "index-snapshot"))
 
 
@@ -430,7 +419,9 @@ def inverted_index_build(spark: SparkSession, base: str) -> DataFrame:
 
 def top_description_terms(spark: SparkSession, base: str) -> DataFrame:
     """The 100 terms found in the most descriptions."""
-    return analysis.top_description_terms(_terms(spark, base))
+    docs = documents.build_documents(_cat(spark, base), people=False, genres=False)
+    descriptions = docs.withColumn("title", F.lit(None).cast("string"))
+    return analysis.top_description_terms(analysis.analyze_fields(descriptions))
 
 
 def approx_term_document_frequency(spark: SparkSession, base: str) -> DataFrame:

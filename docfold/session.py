@@ -95,11 +95,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code on a local run can open the path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, checked through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -120,5 +115,5 @@ def touch(spark: SparkSession, path: str, content: str = "") -> None:
         out.close()
 
 
-__all__ = ["build_session", "shared_dir", "run_dir", "cut_lineage", "local_path",
+__all__ = ["build_session", "shared_dir", "run_dir", "cut_lineage",
            "path_exists", "touch", "RECOMMENDED_CONF"]

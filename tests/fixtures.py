@@ -6,6 +6,7 @@ All names, titles and ids are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,3 +49,13 @@ def write_catalog(spark: SparkSession, folder: str, updated: dict | None = None,
     write("sync_cursors", cursors if cursors is not None else
           [("person", T0, T0), ("genre", T0, T0), ("film_work", T0, T0)])
     return folder
+
+
+def search_server(reject=None, status: int = 429):
+    """A stand-in for a search server's bulk endpoint; ``reject(id, attempt)`` chooses the documents it refuses."""
+    def answer(body: str, ids: list[str], attempt: int = 1) -> tuple[int, str]:
+        assert body.endswith("\n") and body.count("\n") == 2 * len(ids)
+        items = [{"_id": i, "status": status, "error": {"type": "refused", "reason": "made up for the test"}}
+                 if reject and reject(i, attempt) else {"_id": i, "status": 201} for i in ids]
+        return 200, json.dumps({"items": [{"index": item} for item in items]})
+    return answer

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from docfold.operators import changes as C
-from docfold.sources.catalog import Catalog
+from docfold.operators.feed import cursor_missed_changes
+from docfold.sources.catalog import TABLE_SCHEMAS, Catalog
 from tests.fixtures import T0, T1, write_catalog
 
 
@@ -62,3 +65,33 @@ def test_first_page_is_prefix_of_scan(spark, sf001):
     page = {(r["source"], r["id"]): r["rank"] for r in C.changed_page(cat, marks, n=100).collect()}
     scan = {(r["source"], r["id"]): r["rank"] for r in C.paged_change_scan(cat, marks).collect() if r["page"] == 1}
     assert page == scan
+
+
+def test_changes_seen_only_through_links_and_the_feed(spark, tmp_path):
+    """New links of unchanged films are reported, unless a changed person already leads to the film."""
+    folder = write_catalog(spark, str(tmp_path), updated={"p4": T1})
+    cat = Catalog(spark, folder)
+    new = {"person_film_work": [("n1", "f3", "p5", "actor", T1), ("n2", "f3", "p5", "writer", T1), ("n4", "f1", "p5", "actor", T1)],
+           "genre_film_work": [("n3", "f2", "g1", T1)]}
+    for name, rows in new.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    feed = [(1, "person_film_work", "n1", "insert", T1, T1), (1, "person_film_work", "n1", "insert", T1, T1),
+            (2, "person_film_work", "n1", "update", T1, T1), (3, "genre_film_work", "n3", "insert", T0, T1),
+            (4, "genre_film_work", "gone", "delete", T1, T1)]
+    columns = "change_seq bigint, source string, entity_id string, op string, updated_at timestamp_ntz, received_at timestamp_ntz"
+    spark.createDataFrame(feed, columns).write.parquet(f"{folder}/entity_changes.parquet")
+    marks = C.read_marks(cat.sync_cursors)
+    assert {tuple(r) for r in C.link_only_changes(cat, marks).collect()} == {("f3", 2), ("f2", 1)}
+    assert [tuple(r) for r in C.link_change_films(cat, marks).collect()] == [("f3", 2)]
+
+
+def test_cursor_missed_changes(spark):
+    later = T1 + dt.timedelta(days=1)
+    feed = [(1, "person", "p1", "update", T0, later), (1, "person", "p1", "update", T0, later),
+            (2, "person", "p2", "update", T0, T0), (3, "person", "p3", "update", later, later),
+            (4, "person", "p4", "update", None, later), (5, "genre", "g1", "update", T0, later)]
+    changes = spark.createDataFrame(feed, "change_seq bigint, source string, entity_id string, op string, "
+                                          "updated_at timestamp_ntz, received_at timestamp_ntz")
+    cursors = spark.createDataFrame([("person", T1, T1), ("genre", None, T1)],
+                                    "source string, high_water timestamp_ntz, saved_at timestamp_ntz")
+    assert [r["change_seq"] for r in cursor_missed_changes(changes, cursors).collect()] == [1]

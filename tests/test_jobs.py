@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from docfold.operators import changes as C
@@ -12,7 +14,7 @@ from docfold.operators import index as I
 from docfold.plans import jobs
 from docfold.plans.index_store import IndexStore
 from docfold.sources.catalog import Catalog
-from tests.fixtures import T1, write_catalog
+from tests.fixtures import T1, search_server, write_catalog
 
 
 def store(spark, tmp_path):
@@ -111,3 +113,32 @@ def test_passes_and_streams_see_new_films_and_never_share_a_batch(spark, tmp_pat
     first = s.next_batch(owner="refresh-0")
     assert first == max(s.batches()) + 1 and s.next_batch(owner="refresh-0") == first
     assert s.next_batch(owner="refresh-1") == first + 1 and s.next_batch() == first + 2
+
+
+def test_look_back_finds_rows_committed_late(spark, tmp_path):
+    """A film saved before the mark, in a transaction that was committed only after the last pass."""
+    folder = write_catalog(spark, str(tmp_path / "cat"), updated={"f1": T1}, cursors=[])
+    cat, s = Catalog(spark, folder), store(spark, tmp_path)
+    jobs.incremental_refresh(cat, s)
+    late = T1 - dt.timedelta(seconds=30)
+    (spark.createDataFrame([("f7", "Committed late", None, None, 5.0, "movie", late, late)], cat.film_work.schema)
+     .write.mode("append").parquet(f"{folder}/film_work.parquet"))
+    assert jobs.incremental_refresh(cat, s).count() == 0
+    assert "f7" in {r["id"] for r in jobs.incremental_refresh(cat, s, look_back=60).collect()}
+
+
+def test_cursors_move_only_after_delivery(spark, tmp_path):
+    cat = Catalog(spark, write_catalog(spark, str(tmp_path / "cat"), updated={"f1": T1}))
+    s = store(spark, tmp_path)
+    down = lambda body, ids, attempt=1: (503, "")
+    with pytest.raises(jobs.DeliveryError):
+        jobs.incremental_refresh(cat, s, cat.sync_cursors, transport=down)
+    assert s.cursors() is None
+    sent = jobs.incremental_refresh(cat, s, cat.sync_cursors, transport=search_server())
+    assert [r["id"] for r in sent.collect()] == ["f1"] and s.cursors() is not None
+    with pytest.raises(jobs.DeliveryError):
+        jobs.full_index_load(cat, s, down)
+    assert not s.load_complete()
+    jobs.resume_interrupted_load(cat, s, transport=search_server())
+    delivered = spark.read.parquet(f"{s.root}/deliveries/*").where("status = 'accepted'")
+    assert s.load_complete() and {r["film_id"] for r in delivered.collect()} == {"f1", "f2", "f4", "f5", "f6"}

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from docfold.operators.documents import canonical_documents
+from docfold.operators.index import upsert
 from docfold.plans import queries
+from docfold.sources.catalog import Catalog
 
 JVM_ONLY = ["canonical_documents", "full_documents", "incremental_documents", "affected_films",
             "films_by_person", "changed_since", "latest_document_versions", "index_drift",
@@ -32,3 +35,14 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_of(queries.films_by_person(spark, sf001))
     assert "ReadSchema: struct<film_work_id:string,person_id:string>" in plan
     assert "description" not in plan
+
+
+@pytest.mark.parametrize("name", ["typed_index_fields", "top_description_terms"])
+def test_queries_without_people_read_no_person_links(spark, sf001, name):
+    assert "person_film_work" not in plan_of(getattr(queries, name)(spark, sf001))
+
+
+def test_upsert_builds_the_delta_once(spark, sf001):
+    cat = Catalog(spark, sf001)
+    plan = plan_of(upsert(cat.movie_index, canonical_documents(cat)))
+    assert plan.count("movie_index.parquet") == plan.count("/film_work.parquet") == 1

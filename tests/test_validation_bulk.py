@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from docfold.operators import bulk as B
 from docfold.operators import documents as D
 from docfold.operators.validation import rejection_reason, submitted_documents
+from docfold.plans import queries
 from docfold.sources.catalog import Catalog
-from tests.fixtures import write_catalog
+from tests.fixtures import search_server, write_catalog
 
 # Made-up submission bodies for the tests.
 CASES = [
@@ -99,55 +100,43 @@ def test_reject_report_and_pending(spark):
     assert [r["film_id"] for r in B.pending_resend(responses).collect()] == ["f2"]
 
 
-def test_bulk_send_bounded_requests(cat, tmp_path):
+def test_requests_are_bounded_and_hold_each_document_once(cat):
     docs = D.canonical_documents(cat)
-    sent = B.bulk_send(docs, B.FileTransport(str(tmp_path / "sent")), batch_size=4).collect()
-    assert sum(r["documents"] for r in sent) == docs.count()
-    assert all(r["documents"] <= 4 and r["status_code"] == 200 for r in sent)
-    for path in glob.glob(str(tmp_path / "sent" / "*.ndjson")):
-        assert open(path, encoding="utf-8").read().endswith("\n")
-
-
-def test_resend_until_accepted(cat, tmp_path):
-    flaky = {"f1", "f4"}
-    transport = B.FileTransport(str(tmp_path / "resend"), reject=lambda i, attempt: i in flaky and attempt < 3)
-    out = {r["film_id"]: r for r in B.resend_until_accepted(D.canonical_documents(cat), transport,
-                                                              base_delay=0.01).collect()}
-    assert out["f1"]["attempts"] == 3 and out["f1"]["status"] == "accepted"
-    assert out["f2"]["attempts"] == 1
-    never = B.FileTransport(str(tmp_path / "never"), reject=lambda i, attempt: i == "f2")
-    out = {r["film_id"]: r for r in B.resend_until_accepted(D.canonical_documents(cat), never, max_rounds=2,
-                                                              base_delay=0.01).collect()}
-    assert out["f2"]["status"] == "given_up" and out["f2"]["last_error"] == "es_rejected_execution_exception"
-
-
-def test_batches_hold_at_most_200(spark, sf001):
-    docs = D.full_documents(Catalog(spark, sf001)).repartition(3)
-    counts = B.bulk_batches(docs).groupBy("batch").count().collect()
-    assert sum(r["count"] for r in counts) == docs.count()
-    assert max(r["count"] for r in counts) <= 200
-
-
-def test_bulk_send_bounds_request_bytes(cat, tmp_path):
-    docs = D.canonical_documents(cat)
-    sent = B.bulk_send(docs, B.FileTransport(str(tmp_path / "bytes")), max_bytes=400).collect()
-    assert sum(r["documents"] for r in sent) == docs.count()
-    assert all(r["bytes"] <= 400 or r["documents"] == 1 for r in sent)
+    for bounds in ({"batch_size": 4}, {"max_bytes": 400}):
+        sent = B.bulk_send(docs, search_server(), **bounds).collect()
+        assert sorted(i for r in sent for i in r["ids"]) == ["f1", "f2", "f3", "f4", "f5", "f6"]
+        assert all(r["documents"] == len(r["ids"]) and r["status_code"] == 200 for r in sent)
+        assert all(r["documents"] <= bounds.get("batch_size", 6) for r in sent)
+        assert all(r["bytes"] <= bounds.get("max_bytes", 10_000) or r["documents"] == 1 for r in sent)
+
+
+def test_stored_requests_hold_at_most_200_documents(spark, sf001):
+    requests = queries.bulk_send(spark, sf001).collect()
+    assert all(r["documents"] <= 200 and r["body"].count("\n") == 2 * r["documents"] for r in requests)
+    batches = queries.bulk_batches(spark, sf001)
+    assert batches.count() == batches.select("id").distinct().count() == sum(r["documents"] for r in requests)
+
 
+def test_only_temporary_errors_are_resent(cat):
+    def outcomes(server, **kwargs):
+        rows = B.resend_until_accepted(D.canonical_documents(cat), server, base_delay=0.01, **kwargs).collect()
+        return {r["film_id"]: (r["status"], r["attempts"]) for r in rows}
 
-def test_failed_requests_are_resent(cat, tmp_path):
+    busy = outcomes(search_server(lambda i, attempt: i in ("f1", "f4") and attempt < 3))
+    assert busy["f1"] == busy["f4"] == ("accepted", 3) and busy["f2"] == ("accepted", 1)
+    assert outcomes(search_server(lambda i, attempt: i == "f2"), max_rounds=2)["f2"] == ("given_up", 2)
+    assert outcomes(search_server(lambda i, attempt: i == "f2", status=400))["f2"] == ("rejected", 1)
+
+
+def test_failed_requests_are_resent(cat):
     """A request whose response cannot be read counts as failed for all its documents."""
-    class Flaky(B.FileTransport):
-        def __call__(self, body, ids, attempt=1):
-            if attempt == 1:
-                return 0, "connection reset"  # made-up transport failure
-            return super().__call__(body, ids, attempt)
+    server = search_server()
 
-    docs = D.canonical_documents(cat)
-    out = {r["film_id"]: r for r in B.resend_until_accepted(docs, Flaky(str(tmp_path / "flaky")),
-                                                              base_delay=0.01).collect()}
-    assert len(out) == docs.count()
-    assert all(r["attempts"] == 2 and r["status"] == "accepted" for r in out.values())
+    def flaky(body, ids, attempt=1):
+        return server(body, ids) if attempt > 1 else (0, "connection reset")  # made-up transport failure
+
+    out = B.resend_until_accepted(D.canonical_documents(cat), flaky, base_delay=0.01).collect()
+    assert len(out) == 6 and all(r["attempts"] == 2 and r["status"] == "accepted" for r in out)
 
 
 def test_only_whole_json_values_are_json(spark):
