@@ -3,12 +3,18 @@
 No single rule tells good text from junk, and an all-must-pass filter throws away
 good text with one odd feature.  Here each rule votes for good, for bad, or
 abstains.  Expectation-maximisation then estimates, without any labels, how often
-each rule votes each way on good and on bad texts, from how the rules agree over the whole
-corpus; Bayes' rule turns a text's votes into the probability that it is good.
+each rule votes each way on good texts and on each kind of bad ones, from how the rules
+agree over the whole corpus; Bayes' rule turns a text's votes into the probability that
+it is good.
+
+Texts are bad in different ways, and a rule sees only some of them: junk full of symbols
+repeats nothing.  So there is one kind of bad text for each rule, the kind that it is made
+to find.  With a single kind for all, the most frequent flaw would take it, and
+the rules for other flaws would count for nothing.  That a rule finds its own kind and
+seldom calls good texts bad is a prior belief, which the votes of the other rules can outweigh.
 
 The estimation needs only the number of texts for each combination of votes.  There
-are at most ``3 ** len(RULES)`` of those, whatever the size of the corpus, so each
-round of it is one small aggregation.
+are at most ``3 ** len(RULES)`` of those, whatever the size of the corpus.
 
 To abstain is an answer too: a rule may do so more often on one kind of text.
 
@@ -25,11 +31,13 @@ from pyspark.sql import functions as F
 from docfold.llm.words import WORD
 
 ROUNDS = 100
-CHANGE = 1e-6  # the rounds end early once the share of good texts moves by less
+CHANGE = 1e-6  # the rounds end early once the share of good texts moves by no more
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals")
 VOTES = (-1, 0, 1)  # bad, abstains, good
 # The estimation starts from this belief in texts that some rule calls bad, and in all others.
 FIRST_BELIEF = (0.1, 0.9)
+# The prior belief in each rule weighs as much as this share of all texts.
+TRUST = 0.1
 
 
 def _share(part: str, whole: str) -> Column:
@@ -100,59 +108,83 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             .select(*others, F.inline_outer(F.array(statistics))))
 
 
-def _probability(rates: dict[str, dict[int, tuple[float, float]]], good: float) -> Column:
-    """That a text is good, given its votes; ``rates``: rule to vote to its rate on (bad, good) texts."""
-    odds = F.lit(math.log(good / (1 - good)))
-    for rule, by_vote in rates.items():
-        weight = F.lit(0.0)
-        for vote, (on_bad, on_good) in by_vote.items():
-            weight = F.when(F.col(rule) == vote, math.log(on_good / on_bad)).otherwise(weight)
-        odds = odds + weight
-    return 1 / (1 + F.exp(-odds))
+def _rates(patterns: list[tuple[tuple[int, ...], int]], beliefs: list[list[float]], rule: int) -> dict[int, list[float]]:
+    """How often a rule votes each way on good texts (first) and on each rule's kind of bad ones."""
+    kinds = range(len(beliefs[0]))
+    # One more text of each kind, its votes spread evenly, so that no rate is 0.
+    counts = {vote: [1 / len(VOTES) for _ in kinds] for vote in VOTES}
+    for (pattern, texts), belief in zip(patterns, beliefs):
+        for kind in kinds:
+            counts[pattern[rule]][kind] += texts * belief[kind]
+    trust = TRUST * sum(texts for _, texts in patterns)
+    rates: dict[int, list[float]] = {vote: [] for vote in VOTES}
+    for kind in kinds:
+        bad, others = counts[-1][kind], counts[0][kind] + counts[1][kind]
+        found, trusted = (trust if kind == rule + 1 else 0), (trust if kind in (0, rule + 1) else 0)
+        rates[-1].append((bad + found) / (bad + others + trusted))
+        for vote in (0, 1):
+            rates[vote].append((1 - rates[-1][kind]) * counts[vote][kind] / others)
+    return rates
+
+
+def _first_belief(pattern: tuple[int, ...]) -> list[float]:
+    """The belief that a text is good, then that it is of each rule's kind: of those that call it bad, or of any."""
+    good = FIRST_BELIEF[-1 not in pattern]
+    suspects = [vote == -1 or -1 not in pattern for vote in pattern]
+    return [good, *((1 - good) * suspect / sum(suspects) for suspect in suspects)]
+
+
+def estimate_beliefs(patterns: list[tuple[tuple[int, ...], int]]) -> list[float]:
+    """The probability that a text is good for each of ``patterns``: (vote of each rule, number of texts)."""
+    total = sum(texts for _, texts in patterns)
+    beliefs = [_first_belief(pattern) for pattern, _ in patterns]
+    for _ in range(ROUNDS):
+        sizes = [1 + sum(texts * belief[kind] for (_, texts), belief in zip(patterns, beliefs))
+                 for kind in range(len(beliefs[0]))]
+        rates = [_rates(patterns, beliefs, rule) for rule in range(len(patterns[0][0]))]
+        before, beliefs = beliefs, []
+        for pattern, _ in patterns:
+            weights = [size * math.prod(rate[vote][kind] for rate, vote in zip(rates, pattern))
+                       for kind, size in enumerate(sizes)]
+            beliefs.append([weight / sum(weights) for weight in weights])
+        moved = sum(texts * (new[0] - old[0]) for (_, texts), new, old in zip(patterns, beliefs, before))
+        if abs(moved) <= CHANGE * total:
+            break
+    return [belief[0] for belief in beliefs]
 
 
-def estimate_rates(votes: DataFrame) -> Column:
+def estimate_quality(votes: DataFrame) -> Column:
     """The probability that a text is good, as a function of the columns of ``votes`` (-1, 0 or 1 each).
 
     The counts of vote combinations, a few hundred at most, are fetched; the rounds need nothing else.
     """
     rules = votes.columns
-    patterns = [(row[:-1], row[-1]) for row in votes.groupBy(*rules).agg(F.count(F.lit(1))).collect()]
-    beliefs, share = [FIRST_BELIEF[-1 not in pattern] for pattern, _ in patterns], FIRST_BELIEF[1]
-    rates: dict[str, dict[int, tuple[float, float]]] = {}
-    for _ in range(ROUNDS):
-        # One more text of each kind, its votes spread evenly, so that no rate is 0.
-        counts = {(i, vote): [1 / len(VOTES)] * 2 for i in range(len(rules)) for vote in VOTES}
-        kinds = [1.0, 1.0]
-        for (pattern, texts), good in zip(patterns, beliefs):
-            for kind, part in enumerate((1 - good, good)):
-                kinds[kind] += texts * part
-                for i, vote in enumerate(pattern):
-                    counts[i, vote][kind] += texts * part
-        rates = {rule: {vote: (counts[i, vote][0] / kinds[0], counts[i, vote][1] / kinds[1]) for vote in VOTES}
-                 for i, rule in enumerate(rules)}
-        before, share = share, kinds[1] / sum(kinds)
-        odds = [math.log(share / (1 - share)) + sum(math.log(rates[r][v][1] / rates[r][v][0]) for r, v in zip(rules, pattern))
-                for pattern, _ in patterns]
-        beliefs = [1 / (1 + math.exp(-x)) for x in odds]
-        if abs(share - before) < CHANGE:
-            break
-    return _probability(rates, share)
+    patterns = [(tuple(row[:-1]), row[-1]) for row in votes.groupBy(*rules).agg(F.count(F.lit(1))).collect()]
+    if not patterns:
+        return F.lit(FIRST_BELIEF[1])
+    entries = [F.lit(x) for pattern, good in zip((p for p, _ in patterns), estimate_beliefs(patterns))
+               for x in (",".join(map(str, pattern)), good)]
+    return F.element_at(F.create_map(*entries), F.concat_ws(",", *[F.col(rule).cast("string") for rule in rules]))
 
 
 def judge_quality(measured: DataFrame) -> DataFrame:
     """``measured``, which has the text statistics, plus ``quality``: the probability that the text is good.
 
-    The statistics are read twice: once to estimate the rules' rates over all texts, once to judge.
+    The statistics are read twice: once to count the votes over all texts, once to judge.
     """
     voted = measured.withColumns({f"_{name}": rule() for name, rule in RULES.items()})
     names = [f"_{name}" for name in RULES]
-    return voted.withColumn("quality", estimate_rates(voted.select(*names))).drop(*names)
+    return voted.withColumn("quality", estimate_quality(voted.select(*names))).drop(*names)
+
+
+def likely_good() -> Column:
+    """Whether a judged text is at least as likely good as bad."""
+    return F.col("quality") >= 0.5
 
 
 def worth_keeping() -> Column:
     """Whether a judged text passes: it has words enough, does not mostly repeat itself, and is likely good."""
-    return ~fails_outright() & (F.col("quality") >= 0.5)
+    return ~fails_outright() & likely_good()
 
 
 def fails_outright() -> Column:

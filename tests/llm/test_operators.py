@@ -55,6 +55,21 @@ def test_statistics_count_repeated_windows_once(spark):
     assert found == [(7, 6, 0), (0, 0, 0), (3, 0, 1)]
 
 
+def test_verdicts_agree_with_labels(spark, sf001):
+    texts = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    judged = quality.judge_quality(quality.text_statistics(texts).drop("text"))
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    good = dict(judged.join(labels, "doc_id").groupBy("label").agg(F.avg((F.col("quality") >= 0.5).cast("int"))).collect())
+    assert good[1] > 0.97 and good[0] < 0.1
+
+
+def test_each_flaw_counts_though_another_is_more_frequent():
+    # Votes of four rules; two of them see the frequent flaw, only the last sees the rare one.
+    patterns = [((1, 1, 1, 1), 8500), ((-1, -1, 1, 1), 400), ((1, 1, 1, -1), 300), ((1, 0, 1, 1), 100)]
+    good = quality.estimate_beliefs(patterns)
+    assert good[0] > 0.9 and good[1] < 0.1 and good[2] < 0.1 and good[3] > 0.5
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # Made up for the test.
     text = "Mail ann.7@mail.example.com or +1 (555) 555-0100; Frau Anna Berg, 4000123412341234; ann.7@mail.example.com"
