@@ -18,8 +18,8 @@ SHARDS = 8
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules, weighted by their accuracy, find more likely good than bad."""
-    return quality.judge_quality(quality.text_statistics(docs)).where(quality.worth_keeping()).select(docs.columns)
+    """Documents that the quality rules, weighted by their accuracy, find more likely good than bad; short ones too."""
+    return quality.judge_quality(quality.text_statistics(docs)).where(quality.likely_good()).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from docfold.llm import decontamination, line_dedup, mixing, near_duplicates, quality, sharding, surrogates, warc
 
 WORDS = [f"word{i}" for i in range(60)]
@@ -63,6 +64,12 @@ def test_verdicts_agree_with_labels(spark, sf001):
     assert good[1] > 0.97 and good[0] < 0.1
 
 
+def test_pipeline_keeps_short_good_texts(spark):
+    rows = [(i, " ".join(WORDS[i % 10:i % 10 + 20 + i % 2 * 30])) for i in range(40)] + [(99, "buy ### $$$ now *** " * 30)]
+    kept = corpus_pipeline.keep_good_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(40)]
+
+
 def test_each_flaw_counts_though_another_is_more_frequent():
     # Votes of four rules; two of them see the frequent flaw, only the last sees the rare one.
     patterns = [((1, 1, 1, 1), 8500), ((-1, -1, 1, 1), 400), ((1, 1, 1, -1), 300), ((1, 0, 1, 1), 100)]
