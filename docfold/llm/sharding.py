@@ -10,7 +10,7 @@ them shard sizes and slots, are fixed numbers.
 
 A shard is a run of neighbouring cells, so neither a shard nor a group of equal rows
 ever has to fit into one task; each block and each cell is sorted by one task, which
-can spill.  All randomness comes from hashes of the seed and the rows, so a lost task
+can spill.  Equal rows are numbered, so that they are shuffled like any others.  All randomness comes from hashes of the seed and the rows, so a lost task
 or a second run gives the same shards, whatever the layout of the input.
 """
 
@@ -22,6 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docfold.operators.ordering import global_row_number
+from docfold.session import cut_lineage
+
 BLOCK_ROWS = 20_000
 MAX_BLOCKS = 1_024  # the matrix has so many rows and columns at most, and is drawn by one task
 
@@ -117,6 +120,21 @@ def _cell_start(total: Column, cell: Column, cells: int) -> Column:
     return F.floor(total * cell / cells)
 
 
+def _spread_large_groups(mixed: DataFrame, most: int) -> DataFrame:
+    """``mixed`` with a ``_mix`` of its own for each row of a group of more than ``most`` equal ones.
+
+    Such a group would fill a block.  Its rows are numbered over many tasks; as they are equal, it makes no
+    difference which of them gets which number.
+    """
+    large = cut_lineage(mixed.groupBy("_mix").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select("_mix"))
+    if large.isEmpty():
+        return mixed
+    found = mixed.join(F.broadcast(large), "_mix", "left_semi").withColumn("_tie", F.monotonically_increasing_id())
+    numbered = global_row_number(found, [], ["_mix", "_tie"], name="_number")
+    return (mixed.join(F.broadcast(large), "_mix", "left_anti")
+            .unionByName(numbered.withColumn("_mix", F.xxhash64("_mix", "_number")).drop("_tie", "_number")))
+
+
 def shard_rows(rows: DataFrame, shards: int, seed: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``rows`` plus ``shard`` (0 to ``shards`` - 1) and ``slot``, the row's place in its shard from 0 on.
 
@@ -128,11 +146,15 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 5, block_rows: int = BL
     total = rows.count()
     blocks = min(MAX_BLOCKS, math.ceil(total / block_rows) or 1)
     cells = shards * math.ceil(blocks / shards)
+    mixed = _spread_large_groups(mixed, max(1, block_rows // 10))
     blocked = mixed.withColumn("_block", F.pmod("_mix", F.lit(blocks)))
     matrix = communication_matrix(blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("rows"))
                                   .withColumnRenamed("_block", "block"), cells, seed)
 
-    permuted = blocked.withColumn("_rank", F.row_number().over(Window.partitionBy("_block").orderBy("_mix")) - 1)
+    # Equal rows are neighbours in this first order of their block; their places in it tell them apart.
+    in_block = Window.partitionBy("_block")
+    distinct = blocked.withColumn("_mix", F.xxhash64("_mix", F.row_number().over(in_block.orderBy("_mix"))))
+    permuted = distinct.withColumn("_rank", F.row_number().over(in_block.orderBy("_mix")) - 1)
     # The cell is the number of parts that end at or before the row's rank: a binary search in the ends.
     steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(cells.bit_length()))])
     cell = F.aggregate(steps, F.lit(0), lambda found, step: F.when(

@@ -30,6 +30,18 @@ def test_shards_are_even_and_slots_gapless(spark, docs):
     assert sharding.shard_rows(docs, 3).count() == 8 and sharding.shard_rows(docs.limit(0), 3).count() == 0
 
 
+def test_equal_rows_are_shuffled_and_spread(spark):
+    rows = spark.range(2000).select(F.when(F.col("id") < 1000, F.col("id") % 500).otherwise(-1).alias("id"))
+    found = sharding.shard_rows(rows, 4, block_rows=200).orderBy("shard", "slot").collect()
+    assert sorted(r.id for r in found) == sorted([*range(500)] * 2 + [-1] * 1000)
+    assert [tuple(r) for r in found] == [tuple(r) for r in sharding.shard_rows(rows.repartition(3), 4, block_rows=200)
+                                         .orderBy("shard", "slot").collect()]
+    pairs = [(a.id, b.id) for a, b in zip(found, found[1:]) if a.shard == b.shard]
+    assert sum(a == b >= 0 for a, b in pairs) < 10  # about one of 500 pairs stays together by chance
+    assert 400 < sum(a == b == -1 for a, b in pairs) < 600  # half of the rows are equal, so a quarter of neighbours
+    assert all(200 < sum(r.id == -1 for r in found if r.shard == shard) < 300 for shard in range(4))
+
+
 def test_hypergeometric_draws_have_the_right_mean_and_spread(spark):
     draw = sharding.hypergeometric(F.lit(40).cast("long"), F.lit(60).cast("long"), F.lit(30).cast("long"), F.col("id"))
     mean, variance = spark.range(4000).select(draw.alias("k")).agg(F.avg("k"), F.var_pop("k")).first()
