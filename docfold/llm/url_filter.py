@@ -3,8 +3,8 @@
 Rules on hosts and paths come first.  URLs without a rule are judged by
 gradient-boosted trees over lexical features: length, depth, share of digits,
 character entropy, number of parameters, and for each of the host's suffixes how
-common it is and how often labelled URLs under it were blocked.  The trees are
-trained on labelled URLs; the URLs that the rules decide are such labels.
+common it is among all URLs and how often labelled URLs under it were blocked.  The
+trees are trained on a sample of the labelled URLs; the URLs that the rules decide are such labels.
 
 A null URL, or one without ``://``, has an empty host and path; it is judged like any
 other.  Repeated URLs get equal verdicts.
@@ -22,7 +22,6 @@ from docfold.session import cut_lineage
 
 TRAINING_URLS = 20_000
 SUFFIX_LABELS = 3  # suffix statistics cover the last one, two and three labels of a host
-SUFFIXES = 50_000  # the most common suffixes of the training URLs have statistics; others count as unseen
 FEATURES = ["url_length", "host_length", "path_length", "depth", "host_labels", "digit_share", "entropy", "parameters",
             "parameter_length", "hyphens",
             *(f"{kind}_{n}" for n in range(1, SUFFIX_LABELS + 1) for kind in ("suffix_share", "suffix_blocked"))]
@@ -60,68 +59,83 @@ def _entropy(text: Column) -> Column:
                        lambda sum_, c: F.transform(F.array(share(c)), lambda p: sum_ - p * F.log2(p))[0])
 
 
+def _suffix(n: int) -> Column:
+    return F.substring_index("host", ".", -n)
+
+
 def lexical_features(urls: DataFrame) -> DataFrame:
     """``urls`` (url, host, path) plus the features that need no statistics, and the host's suffixes."""
     url = F.coalesce("url", F.lit(""))
     query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
-    suffix = lambda n: F.substring_index("host", ".", -n)
     return urls.withColumns({
         "url_length": F.char_length(url), "host_length": F.char_length("host"), "path_length": F.char_length("path"),
         "depth": F.regexp_count("path", F.lit("/[^/]")), "host_labels": F.regexp_count("host", F.lit(r"[^.]+")),
         "digit_share": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(F.char_length(url), F.lit(1)),
         "entropy": _entropy(url), "parameters": F.regexp_count(query, F.lit("[^&]+")),
         "parameter_length": F.char_length(query), "hyphens": F.regexp_count("host", F.lit("-")),
-        **{f"suffix_{n}": suffix(n) for n in range(1, SUFFIX_LABELS + 1)}})
+        **{f"suffix_{n}": _suffix(n) for n in range(1, SUFFIX_LABELS + 1)}})
+
 
+def _half() -> Column:
+    """Which half of the URLs, 0 or 1, a URL belongs to."""
+    return F.pmod(F.xxhash64(F.lit(4), "url"), F.lit(2))
 
-def _suffix_statistics(labelled: DataFrame) -> DataFrame:
-    """(suffix, stats): how common a host suffix is among labelled URLs, and the share of them that is blocked.
 
-    The share is drawn towards one half, as if two more URLs disagreed, so that rare suffixes say little.
+def _suffix_statistics(urls: DataFrame) -> DataFrame:
+    """(suffix, stats): how common each host suffix is among ``urls``, and the share of labelled ones that is blocked.
+
+    ``blocked`` is null for URLs without a label.  The share is drawn towards one half, as if two more URLs
+    disagreed, so that rare suffixes say little.  ``without_0`` and ``without_1`` are the share without one half.
     """
-    suffixes = F.array_distinct(F.array(*[F.col(f"suffix_{n}") for n in range(1, SUFFIX_LABELS + 1)]))
-    total = labelled.count()
-    return (labelled.select(F.explode(suffixes).alias("suffix"), "blocked").groupBy("suffix")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("blocked").alias("n_blocked"))
-            .orderBy(F.desc("n"), "suffix").limit(SUFFIXES)
-            .select("suffix", F.struct((F.col("n") / max(total, 1)).alias("share"),
-                                       ((F.col("n_blocked") + 1) / (F.col("n") + 2)).alias("blocked")).alias("stats")))
+    suffixes = F.array_distinct(F.array(*[_suffix(n) for n in range(1, SUFFIX_LABELS + 1)]))
+    total = urls.count()
+    of_half = lambda half: F.when(F.col("half") == half, F.col("blocked"))
+    share = lambda blocked, labelled: (F.coalesce(blocked, F.lit(0)) + 1) / (labelled + 2)
+    return (urls.select(F.explode(suffixes).alias("suffix"), "blocked", _half().alias("half")).groupBy("suffix")
+            .agg(F.struct((F.count(F.lit(1)) / max(total, 1)).alias("share"),
+                          share(F.sum("blocked"), F.count("blocked")).alias("blocked"),
+                          share(F.sum(of_half(1)), F.count(of_half(1))).alias("without_0"),
+                          share(F.sum(of_half(0)), F.count(of_half(0))).alias("without_1")).alias("stats")))
+
 
+def _with_suffix_statistics(urls: DataFrame, statistics: DataFrame, to_fit: bool = False) -> DataFrame:
+    """``urls`` plus the suffix features; those ``to_fit`` trees on come from the half that a URL is not in.
 
-def _with_suffix_statistics(urls: DataFrame, statistics: DataFrame) -> DataFrame:
+    Statistics from the very URLs to fit would give their labels away.
+    """
     for n in range(1, SUFFIX_LABELS + 1):
+        stats = F.col(f"_stats_{n}")
+        blocked = F.when(_half() == 0, stats["without_0"]).otherwise(stats["without_1"]) if to_fit else stats["blocked"]
         one = statistics.select(F.col("suffix").alias(f"suffix_{n}"), F.col("stats").alias(f"_stats_{n}"))
-        urls = (urls.join(F.broadcast(one), f"suffix_{n}", "left")
-                .withColumn(f"suffix_share_{n}", F.coalesce(F.col(f"_stats_{n}.share"), F.lit(0.0)))
-                .withColumn(f"suffix_blocked_{n}", F.coalesce(F.col(f"_stats_{n}.blocked"), F.lit(0.5)))
+        urls = (urls.join(one, f"suffix_{n}", "left")
+                .withColumn(f"suffix_share_{n}", F.coalesce(stats["share"], F.lit(0.0)))
+                .withColumn(f"suffix_blocked_{n}", F.coalesce(blocked, F.lit(0.5)))
                 .drop(f"_stats_{n}"))
     return urls
 
 
 class UrlFilter:
-    """Trees and suffix statistics learned from labelled URLs."""
+    """Suffix statistics of all URLs, and trees learned from labelled ones."""
 
     def __init__(self, statistics: DataFrame | None, model: PipelineModel | None, default: float):
         self.statistics, self.model, self.default = statistics, model, default
 
     @classmethod
-    def train(cls, labelled: DataFrame, limit: int = TRAINING_URLS, seed: int = 3) -> UrlFilter:
-        """Learn from ``labelled`` (url, host, path, blocked 0 or 1), or ``limit`` random ones of them.
+    def train(cls, urls: DataFrame, limit: int = TRAINING_URLS, seed: int = 3) -> UrlFilter:
+        """Learn from ``urls`` (url, host, path, blocked 0, 1 or, without a label, null).
 
+        All of them count for the suffix statistics; the trees are fitted on ``limit`` random labelled ones.
         With labels of one kind only, every URL gets that label.
         """
         order = F.xxhash64(F.lit(seed), "url")
+        labelled = urls.where(F.col("blocked").isNotNull())
         sample = cut_lineage(lexical_features(labelled.select("url", "host", "path", F.col("blocked").cast("double")))
                              .orderBy(order, "url", "blocked").limit(limit))
         kinds = [row[0] for row in sample.select("blocked").distinct().collect()]
         if len(kinds) < 2:
             return cls(None, None, kinds[0] if kinds else 0.0)
-        # Statistics from the very URLs to fit would give their labels away: one half has them, the trees fit the other.
-        half = F.pmod(F.xxhash64(F.lit(seed + 1), "url"), F.lit(2)) == 0
-        statistics = cut_lineage(_suffix_statistics(sample.where(half)))
-        rows = _with_suffix_statistics(sample.where(~half), statistics)
-        if rows.select("blocked").distinct().count() < 2:
-            rows = _with_suffix_statistics(sample, statistics)
+        statistics = cut_lineage(_suffix_statistics(urls))
+        rows = cut_lineage(_with_suffix_statistics(sample, statistics, to_fit=True))
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
         # Both labels weigh the same in sum: what the features say nothing about is not blocked for being like most.
         share = rows.agg(F.avg("blocked")).first()[0]
@@ -141,8 +155,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """``pages`` plus ``host``, ``path``, ``rule`` (null without one) and ``verdict``, "allow" or "block"."""
     parts = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     ruled = parts.withColumn("_rule", matching_rule(rules))
-    labelled = ruled.where(F.col("_rule").isNotNull()).withColumn("blocked", F.col("_rule.verdict") == "block")
-    trained = UrlFilter.train(labelled.withColumn("blocked", F.col("blocked").cast("int")))
+    trained = UrlFilter.train(ruled.withColumn("blocked", (F.col("_rule.verdict") == "block").cast("int")))
     judged = trained.judge(ruled)
     return judged.withColumns({
         "rule": F.col("_rule.rule"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from docfold.llm import decontamination, line_dedup, mixing, near_duplicates, quality, sharding, surrogates, warc
+from docfold.llm import decontamination, line_dedup, mixing, near_duplicates, quality, sharding, surrogates, url_filter, warc
 
 WORDS = [f"word{i}" for i in range(60)]
 LONG = " ".join(WORDS)
@@ -100,6 +100,20 @@ def test_surrogates_keep_format_and_identity(spark):
     assert new.split()[1] == new.split()[-1] and "Frau " in new
 
 
+def test_url_filter_learns_from_all_urls(spark):
+    # Hosts below bad.test are blocked; every third URL has no label, and those of free.test have none at all.
+    rows = [(f"http://h{i % 50}.{('bad', 'good', 'free')[i % 3]}.test/{i}", i % 3, i // 3 % 3) for i in range(900)]
+    urls = spark.createDataFrame(rows, "url string, kind int, part int").withColumns({
+        "host": url_filter.url_host(F.col("url")), "path": url_filter.url_path(F.col("url")),
+        "blocked": F.when((F.col("kind") < 2) & (F.col("part") > 0), (F.col("kind") == 0).cast("int"))})
+    trained = url_filter.UrlFilter.train(urls, limit=100)
+    stats = {r.suffix: r.stats for r in trained.statistics.collect()}
+    assert abs(stats["free.test"].share - 1 / 3) < 1e-9 and stats["free.test"].blocked == 0.5
+    assert stats["bad.test"].blocked == 201 / 202
+    held_out = trained.judge(urls.where("kind < 2 and part = 0").drop("blocked")).collect()
+    assert len(held_out) == 200 and sum(r.blocked == (r.kind == 0) for r in held_out) > 190
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "http://a/\r\nx", "same"), (2, None, "same"), (3, "http://b", None), (3, "http://b", None)]
     warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
