@@ -3,9 +3,11 @@
     python -m docfold full-load  --catalog /data/catalogue --index /shared/film-index
     python -m docfold refresh    --catalog /data/catalogue --index /shared/film-index
     python -m docfold resume     --catalog /data/catalogue --index /shared/film-index
+    python -m docfold sync       --catalog jdbc:postgresql://db/films --index /shared/film-index --server http://search:9200
+    python -m docfold links      --catalog /data/catalogue --index /shared/film-index
     python -m docfold query NAME --catalog /data/catalogue --out /shared/reports/NAME
 
-``--catalog`` of the three jobs may also be a database, as a JDBC address.  ``--server``
+``--catalog`` of the jobs may also be a database, as a JDBC address.  ``--server``
 names a search server that gets the documents too.  ``--master`` defaults to the one spark-submit passes (or PySpark's local default).
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from docfold.operators.bulk import HttpTransport
 from docfold.plans import jobs, queries
-from docfold.plans.index_store import IndexStore
+from docfold.plans.film_index import FilmIndex
 from docfold.session import build_session
 from docfold.sources.catalog import Catalog, JdbcCatalog
 
@@ -32,13 +34,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser = argparse.ArgumentParser(prog="docfold", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None)
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("full-load", "refresh", "resume"):
+    for name in ("full-load", "refresh", "resume", "sync", "links"):
         p = sub.add_parser(name)
         p.add_argument("--catalog", required=True)
         p.add_argument("--index", required=True)
         p.add_argument("--server", help="address of a search server that also gets the documents")
-        if name == "refresh":
-            p.add_argument("--look-back", type=int, default=0, help="seconds before the last pass to read again")
+        if name in ("refresh", "sync"):
+            p.add_argument("--look-back", type=int, default=0 if name == "refresh" else jobs.LATEST_COMMIT,
+                           help="seconds before the last pass to read again")
     q = sub.add_parser("query")
     q.add_argument("name", choices=_query_names())
     q.add_argument("--catalog", required=True)
@@ -53,15 +56,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     from_database = args.catalog.startswith("jdbc:")
     cat = JdbcCatalog(spark, args.catalog) if from_database else Catalog(spark, args.catalog)
-    transport = HttpTransport(args.server) if args.server else None
-    store = IndexStore(spark, args.index)
+    server = HttpTransport(args.server) if args.server else None
+    index, cursors = FilmIndex(spark, args.index), None if from_database else cat.sync_cursors
     if args.command == "full-load":
-        jobs.full_index_load(cat, store, transport)
+        jobs.full_index_load(cat, index, server)
     elif args.command == "resume":
-        jobs.resume_interrupted_load(cat, store, transport=transport)
+        jobs.resume_interrupted_load(cat, index, server=server)
+    elif args.command == "refresh":
+        jobs.incremental_refresh(cat, index, cursors, args.look_back, server)
+    elif args.command == "sync":
+        jobs.search_server_sync(cat, index, server, cursors, args.look_back)
     else:
-        jobs.incremental_refresh(cat, store, None if from_database else cat.sync_cursors,
-                                 look_back=args.look_back, transport=transport)
+        jobs.link_edit_refresh(cat, index, cursors, server)
     return 0
 
 

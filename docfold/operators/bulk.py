@@ -11,9 +11,12 @@ the driver.
 
 from __future__ import annotations
 
+import http.client
 import itertools
 import json
 import time
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,27 +25,39 @@ from pyspark.sql import functions as F
 
 from docfold.functions.json import is_json
 from docfold.operators.documents import DOCUMENT_COLUMNS
+from docfold.operators.ordering import running_value
 from docfold.session import cut_lineage
 
 DEFAULT_INDEX = "movies"
 BULK_BATCH_SIZE = 200
-_LOCAL_BITS = 33
-_ITEM_SCHEMA = "struct<items:array<struct<index:struct<_id:string,status:int,error:string>>>>"
+_ITEM = "struct<_id:string,status:int,error:string>"
+_ITEM_SCHEMA = f"struct<items:array<struct<index:{_ITEM},delete:{_ITEM}>>>"
 
 
 def bulk_ndjson(docs: DataFrame, index_name: str = DEFAULT_INDEX) -> DataFrame:
     """``id, action, document``: the two JSON lines of each document's index request.
 
-    Null fields are written as ``null``; people are ``{"id", "name"}`` objects.
+    Null fields are written as ``null``; people are ``{"id", "name"}`` objects.  Where ``docs`` has a column
+    ``action`` that says 'delete', the request deletes the id and has no document line (null).
     """
-    action = F.to_json(F.struct(F.struct(F.lit(index_name).alias("_index"),
-                                         F.col("id").alias("_id")).alias("index")))
+    target = F.struct(F.lit(index_name).alias("_index"), F.col("id").alias("_id"))
+    action = F.to_json(F.struct(target.alias("index")))
     document = F.to_json(F.struct(*DOCUMENT_COLUMNS), {"ignoreNullFields": "false"})
+    if "action" in docs.columns:
+        deletes = F.col("action") == "delete"
+        action = F.when(deletes, F.to_json(F.struct(target.alias("delete")))).otherwise(action)
+        document = F.when(~deletes, document)
     return docs.select("id", action.alias("action"), document.alias("document"))
 
 
+def delete_actions(ids: DataFrame, index_name: str = DEFAULT_INDEX) -> DataFrame:
+    """``id, action, document``: the request that deletes each id of ``ids`` from the index."""
+    target = F.struct(F.lit(index_name).alias("_index"), F.col("id").alias("_id"))
+    return ids.select("id", F.to_json(F.struct(target.alias("delete"))).alias("action"), F.lit(None).cast("string").alias("document"))
+
+
 def write_ndjson(encoded: DataFrame, path: str) -> None:
-    """Write action/document pairs as newline-delimited JSON text files.
+    """Write action/document pairs (or lone delete actions) as newline-delimited JSON text files.
 
     Each file ends with a newline and never splits a pair.  Fails if
     ``path`` exists, so a snapshot is never overwritten in place.
@@ -52,31 +67,29 @@ def write_ndjson(encoded: DataFrame, path: str) -> None:
 
 
 class HttpTransport:
-    """Posts each request body to a search server's ``_bulk`` endpoint.
+    """A search server reached over HTTP.
 
-    Connection errors and 429/5xx answers are retried with exponential
-    backoff (``base_delay`` doubling up to ``max_delay``) at most ``attempts``
-    times; the last answer or error is returned as the response.  Runs on
-    the executors, one request at a time per task.
+    Calling it posts a request body to the ``_bulk`` endpoint, on the executors, one at a
+    time per task.  Lost connections and 429/5xx answers are retried with exponential
+    backoff (``base_delay`` doubling up to ``max_delay``) at most ``attempts`` times; the last
+    answer or error is returned as the response.
     """
 
-    def __init__(self, url: str, attempts: int = 5, base_delay: float = 0.1, max_delay: float = 10.0,
-                 timeout: float = 60.0, headers: dict | None = None):
-        self.url = url.rstrip("/") + "/_bulk"
+    def __init__(self, url: str, index_name: str = DEFAULT_INDEX, attempts: int = 5, base_delay: float = 0.1,
+                 max_delay: float = 10.0, timeout: float = 60.0, headers: dict | None = None):
+        self.url = url.rstrip("/")
+        self.index_name = index_name
         self.attempts = attempts
         self.base_delay = base_delay
         self.max_delay = max_delay
         self.timeout = timeout
-        self.headers = {"Content-Type": "application/x-ndjson", **(headers or {})}
-
-    def __call__(self, body: str, ids: list[str], attempt: int = 1) -> tuple[int, str]:
-        import urllib.error
-        import urllib.request
+        self.headers = headers or {}
 
+    def _request(self, method: str, path: str, body: str | None, content_type: str) -> tuple[int, str]:
         status, text = 0, ""
         for n in range(self.attempts):
-            request = urllib.request.Request(self.url, data=body.encode("utf-8"), headers=self.headers,
-                                             method="POST")
+            request = urllib.request.Request(f"{self.url}/{path}", data=None if body is None else body.encode("utf-8"),
+                                             headers={"Content-Type": content_type, **self.headers}, method=method)
             try:
                 with urllib.request.urlopen(request, timeout=self.timeout) as response:
                     return response.status, response.read().decode("utf-8")
@@ -84,11 +97,27 @@ class HttpTransport:
                 status, text = err.code, err.read().decode("utf-8", "replace")
                 if err.code != 429 and err.code < 500:
                     return status, text
-            except (urllib.error.URLError, TimeoutError, ConnectionError) as err:
+            except (OSError, http.client.HTTPException) as err:
                 status, text = 0, json.dumps({"errors": True, "transport_error": str(err)})
             time.sleep(min(self.max_delay, self.base_delay * 2 ** n))
         return status, text
 
+    def create_index(self, mapping: dict) -> bool:
+        """Create the index with its strict ``mapping`` unless the server has it; True when created."""
+        status, text = self._request("HEAD", self.index_name, None, "application/json")
+        if status == 200:
+            return False
+        if status == 404:
+            status, text = self._request("PUT", self.index_name, json.dumps(mapping), "application/json")
+            if status == 200:
+                return True
+            if "resource_already_exists" in text:  # somebody else was faster
+                return False
+        raise ConnectionError(f"cannot create the index {self.index_name}: status {status}, {text[:500]}")
+
+    def __call__(self, body: str, ids: list[str], attempt: int = 1) -> tuple[int, str]:
+        return self._request("POST", "_bulk", body, "application/x-ndjson")
+
 
 _REQUESTS = "request_id long, ids array<string>, documents int, bytes long, body string"
 _RESPONSES = "request_id long, ids array<string>, documents int, bytes long, status_code int, body string"
@@ -113,7 +142,7 @@ def bulk_requests(docs: DataFrame, index_name: str = DEFAULT_INDEX, batch_size:
         for pdf in batches:
             full = []
             for doc_id, action, document in zip(pdf["id"], pdf["action"], pdf["document"]):
-                pair = f"{action}\n{document}\n"
+                pair = f"{action}\n{document}\n" if document is not None else f"{action}\n"
                 pair_size = len(pair.encode("utf-8"))
                 if ids and (len(ids) == batch_size or (max_bytes and size + pair_size > max_bytes)):
                     full.append((next(numbers), ids, len(ids), size, "".join(pairs)))
@@ -133,13 +162,20 @@ def send_requests(requests: DataFrame, transport: Callable, attempt: int = 1) ->
     """Send each request and return its response: ``request_id, ids, documents, bytes, status_code, body``.
 
     The transport is called on the executors as ``transport(body, ids,
-    attempt)`` and returns ``(status_code, response_body)``.  Sending is a
+    attempt)`` and returns ``(status_code, response_body)``; a lost connection
+    counts as an answer with status 0.  Sending is a
     side effect of evaluating the result, so write the result once
     (re-evaluation re-sends, which an index upsert by id tolerates).
     """
+    def answer(body: str, ids: list[str]) -> tuple[int, str]:
+        try:
+            return transport(body, ids, attempt)
+        except OSError as err:
+            return 0, json.dumps({"errors": True, "transport_error": str(err)})
+
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            answers = [transport(body, list(ids), attempt) for body, ids in zip(pdf["body"], pdf["ids"])]
+            answers = [answer(body, list(ids)) for body, ids in zip(pdf["body"], pdf["ids"])]
             yield pdf.assign(status_code=[int(status) for status, _ in answers], body=[text for _, text in answers])
 
     return requests.mapInPandas(send, _RESPONSES)
@@ -167,11 +203,12 @@ def response_items(responses: DataFrame, order_cols: tuple[str, ...] = ()) -> Da
               .select("response_id", *order_cols, F.from_json("body", _ITEM_SCHEMA).alias("j")))
     items = parsed.select("response_id", *order_cols,
                           F.posexplode(F.col("j.items")).alias("position", "item"))
-    err = F.col("item.index.error")
+    item = F.coalesce("item.index", "item.delete")
+    err = item["error"]
     failed = F.coalesce(F.size(F.json_object_keys(err)) > 0, F.lit(False))
     return items.select("response_id", *order_cols, F.col("position").cast("int").alias("position"),
-                        F.col("item.index._id").alias("film_id"),
-                        F.col("item.index.status").alias("status"),
+                        item["_id"].alias("film_id"),
+                        item["status"].alias("status"),
                         failed.alias("failed"),
                         F.get_json_object(err, "$.type").alias("error_type"),
                         F.get_json_object(err, "$.reason").alias("reason"))
@@ -206,6 +243,25 @@ def pending_resend(responses: DataFrame) -> DataFrame:
                     F.col("l.error_type").alias("error_type")))
 
 
+def response_versions(responses: DataFrame, log: DataFrame) -> DataFrame:
+    """Each answered document write with the document version that was online when it was sent.
+
+    That is the greatest version indexed by then.  Writes and versions of a film are
+    sorted together by time, and the greatest version so far is carried along, so no write is paired
+    with all versions.  Writes before the first version stay, with nulls.
+    """
+    none = F.lit(None).cast("struct<version:bigint,indexed_at:timestamp_ntz>")
+    item = F.struct("response_id", "position", F.col("failed").alias("rejected"))
+    writes = response_items(responses, ("sent_at",)).select(
+        "film_id", F.col("sent_at").alias("at"), F.lit(1).alias("kind"), none.alias("indexed"), item.alias("item"))
+    versions = log.select(F.col("id").alias("film_id"), F.col("indexed_at").alias("at"), F.lit(0).alias("kind"),
+                          F.struct("version", "indexed_at").alias("indexed"))
+    both = writes.unionByName(versions, allowMissingColumns=True)
+    online = running_value(both, "film_id", ["at", "kind"], "indexed", "online")
+    return online.where("kind = 1").select("item.response_id", "item.position", "film_id", "item.rejected", "online.version",
+                                           "online.indexed_at")
+
+
 def document_outcomes(sent: DataFrame) -> DataFrame:
     """One row per sent document: ``film_id, failed, temporary, error_type``.
 
@@ -230,18 +286,19 @@ def document_outcomes(sent: DataFrame) -> DataFrame:
 
 def resend_until_accepted(docs: DataFrame, transport: Callable, index_name: str = DEFAULT_INDEX,
                           batch_size: int = BULK_BATCH_SIZE, max_rounds: int = 5,
-                          base_delay: float = 0.1, max_delay: float = 10.0) -> DataFrame:
+                          base_delay: float = 0.1, max_delay: float = 10.0,
+                          keep: Callable[[DataFrame], DataFrame] = cut_lineage) -> DataFrame:
     """Send, then resend documents with temporary errors, with exponential backoff, round after round.
 
-    Each round's item outcomes are materialized in the shared checkpoint
-    folder, so a retry never re-sends an earlier round.  Returns one row per
+    ``keep`` stores the answers of a round and gives them back, so that nothing is sent
+    again when they are read.  Returns one row per
     document: ``film_id, attempts, status`` ('accepted', 'rejected' for good,
     or 'given_up' after the last round) and the last error type.
     """
     pending = docs
     outcomes = None
     for attempt in range(1, max_rounds + 1):
-        sent = cut_lineage(bulk_send(pending, transport, index_name, batch_size, attempt))
+        sent = keep(bulk_send(pending, transport, index_name, batch_size, attempt))
         items = cut_lineage(document_outcomes(sent).withColumn("attempt", F.lit(attempt)))
         outcomes = items if outcomes is None else outcomes.unionByName(items)
         failed = items.where(F.col("failed") & F.col("temporary")).select(F.col("film_id").alias("id")).distinct()

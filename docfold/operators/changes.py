@@ -14,6 +14,8 @@ large semi-join result, which is handled like any other partitioned data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -249,26 +251,15 @@ def refresh_backlog(cat: Catalog, marks: Marks, sources: tuple[str, ...] = POLLE
     return out
 
 
-LINK_TABLES = ("person_film_work", "genre_film_work")
-
-
-def link_change_films(cat: Catalog, marks: Marks) -> DataFrame:
-    """Films reached by link-row changes in the feed since the film mark.
+def films_with_changed_links(cat: Catalog, since: dt.datetime | None) -> tuple[DataFrame, dt.datetime | None]:
+    """The films whose links changed in the feed after ``since`` (ever, if None), and when the last change arrived.
 
-    Feed rows of the link tables carry the link row's id; it is resolved to
-    its film through the current link tables (a deleted link row can no
-    longer be resolved and is not counted).  One row per existing film:
-    ``id, link_changes`` (distinct feed changes reaching it).
+    The feed names each link's film, so removed links count too.
     """
-    feed = (cat.entity_changes.where(F.col("source").isin(*LINK_TABLES)
-                                     & changed_condition(marks.get("film_work")))
-            .select("change_seq", "source", F.col("entity_id").alias("link_id")).distinct())
-    links = None
-    for table in LINK_TABLES:
-        part = cat.table(table).select(F.lit(table).alias("source"), F.col("id").alias("link_id"), "film_work_id")
-        links = part if links is None else links.unionByName(part)
-    reached = feed.join(links, ["source", "link_id"], "inner")
-    films = cat.film_work.select(F.col("id").alias("film_work_id"))
-    return (reached.join(films, "film_work_id", "left_semi")
-            .groupBy(F.col("film_work_id").alias("id"))
-            .agg(F.count_distinct("change_seq").alias("link_changes")))
+    new = cat.link_changes if since is None else cat.link_changes.where(
+        F.col("received_at") > F.lit(since).cast("timestamp_ntz"))
+    read_to = new.agg(F.max("received_at")).first()[0]
+    # Changes that arrive from here on are left to the next pass.
+    new = new.where(F.col("received_at") <= F.lit(read_to).cast("timestamp_ntz"))
+    films = new.select(F.col("film_work_id").alias("id")).distinct()
+    return films.join(cat.film_work.select("id"), "id"), read_to

@@ -39,6 +39,9 @@ PEOPLE_FIELDS = {"actor": "actors", "writer": "writers"}
 NAME_FIELDS = {"actor": "actors_names", "writer": "writers_names", "director": "director"}
 DOCUMENT_COLUMNS = ["id", "title", "rating", "description", "writers", "actors",
                     "writers_names", "actors_names", "director", "genre"]
+_PEOPLE = "array<struct<id:string,name:string>>"
+DOCUMENT_SCHEMA = (f"id string, title string, rating double, description string, writers {_PEOPLE}, actors {_PEOPLE}, "
+                   "writers_names array<string>, actors_names array<string>, director array<string>, genre array<string>")
 _GENRE_TAG = "__genre__"
 
 

@@ -12,7 +12,7 @@ at any data size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docfold.functions.time import ntz_micros
@@ -116,3 +116,29 @@ def session_numbers(df: DataFrame, key_cols: list[str], time_col: str, tie_cols:
     return (flagged.withColumn("_local", running).join(offsets, "_part", "left")
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_part", "_t", "_prev", "_carry", "_start", "_local", "_offset"))
+
+
+def running_value(df: DataFrame, key: str, order: list[str | Column], value: str, name: str, latest: bool = False,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of a key's rows up to this one, or with ``latest`` the last that isn't null.
+
+    Rows are range-partitioned on ``(key, order)``, so a key with a large share of all
+    rows is spread over many tasks.  Only a partition's last key can go on in the next
+    one, so a single row per partition carries what a key has reached over the edges.
+    """
+    def so_far(column: str, window: WindowSpec) -> Column:
+        window = window.rowsBetween(Window.unboundedPreceding, 0)
+        return (F.last(column, ignorenulls=True) if latest else F.max(column)).over(window)
+
+    ranged = cut_lineage(df.repartitionByRange(_partitions(df, num_partitions), key, *order)
+                         .sortWithinPartitions(key, *order)
+                         .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")))
+    local = ranged.withColumn("_own", so_far(value, Window.partitionBy("_part", key).orderBy("_at")))
+    ends = local.groupBy("_part").agg(F.max_by(F.struct(F.col(key).alias("key"), F.col("_own").alias("own")), "_at").alias("end"))
+    reached = ends.select("_part", "end.key", "end.own").withColumn(
+        "reached", so_far("own", Window.partitionBy("key").orderBy("_part")))
+    carried = reached.select("_part", F.lag(F.struct("key", "reached")).over(Window.orderBy("_part")).alias("_before"))
+    before = F.when(F.col("_before.key") == F.col(key), F.col("_before.reached"))
+    return (local.join(carried, "_part", "left")
+            .withColumn(name, F.coalesce("_own", before) if latest else F.greatest("_own", before))
+            .drop("_part", "_at", "_own", "_before"))

@@ -1,34 +1,35 @@
-"""End-to-end sync jobs: first full load, resuming a stopped load, and one polling pass.
+"""Jobs that keep a search index in step with the catalogue: loads, refreshes, repairs.
 
-Each job is a lazy Spark plan ending in writes to an ``IndexStore``; the
-ordering of the writes is what makes the jobs safe to rerun:
+Each job ends in writes to a ``FilmIndex`` and, if one is given, to a search server.  Their order
+makes the jobs safe to run again after any failure:
 
-* documents are written, and sent if a search server is given, before the load is marked
-  complete and before the cursors move, so a crash never records progress that was not made;
-* per-source marks are taken before the documents are read, so a change
-  committed during the run is picked up by the next pass instead of lost;
-* rewriting a batch replaces it, and an upsert of the same documents leaves
-  the current index unchanged, so a rerun after any failure converges.
+* marks are taken before the catalogue is read, so what changes meanwhile is found next time;
+* documents are written, and every answer of the server is stored, before the marks are
+  saved or a load counts as complete;
+* a document depends only on the catalogue, so writing it twice changes nothing.
+
+A search server is any object with ``create_index(mapping)`` and, called on the executors,
+``(body, ids, attempt) -> (status code, answer)``; see ``operators.bulk.HttpTransport``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfold.operators.bulk import bulk_reject_report, bulk_requests, resend_until_accepted, unparsable_responses
-from docfold.operators.changes import advance_cursors, affected_films, read_marks
-from docfold.operators.documents import DOCUMENT_COLUMNS, full_documents, incremental_documents
+from docfold.operators.bulk import bulk_reject_report, bulk_requests, resend_until_accepted, send_requests, unparsable_responses
+from docfold.operators.changes import advance_cursors, affected_films, films_with_changed_links, read_marks
+from docfold.operators.documents import DOCUMENT_COLUMNS, canonical_documents, full_documents, incremental_documents
 from docfold.operators.index import missing_from_index
 from docfold.operators.validation import INDEX_MAPPING, document_from_body, validate_submissions
-from docfold.plans.index_store import IndexStore
+from docfold.plans.film_index import FilmIndex, utc_time
 from docfold.session import cut_lineage
 from docfold.sources.catalog import Catalog
 
-FULL_LOAD_BATCH = 0
+NO_CURSORS = "source string, high_water timestamp_ntz, saved_at timestamp_ntz"
+LATEST_COMMIT = 30 * 24 * 3600  # seconds after its time stamp that a row may still be committed
 
 
 class DeliveryError(RuntimeError):
@@ -37,87 +38,120 @@ class DeliveryError(RuntimeError):
 
 def source_marks(cat: Catalog) -> DataFrame:
     """The newest ``updated_at`` of each polled source (one row per source)."""
-    empty = cat.spark.createDataFrame([], "source string, high_water timestamp_ntz, saved_at timestamp_ntz")
-    return advance_cursors(cat, empty).select("source", "high_water")
+    return advance_cursors(cat, cat.spark.createDataFrame([], NO_CURSORS)).select("source", "high_water")
+
+
+def fixed(rows: DataFrame) -> DataFrame:
+    """A table of a few rows with the values it has now."""
+    return rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
 
 
-def full_index_load(cat: Catalog, store: IndexStore, transport: Callable | None = None) -> DataFrame:
-    """Create and fill the index with every full-load document unless a completed load exists.
+def full_index_load(cat: Catalog, index: FilmIndex, server: Callable | None = None) -> DataFrame:
+    """Create the index and write every first-load document to it, unless a load was completed.
 
-    Marks taken before reading are saved with the load; documents refused by
-    the strict mapping go to the batch's refused partition with their reason
-    instead of the index.  With ``transport``, the documents are also sent to a
-    search server.  Returns the current index documents.
+    Returns the documents that the index holds.
     """
-    if not store.load_complete():
-        cat = cat.refreshed()
-        store.create_if_absent(INDEX_MAPPING)
-        marks = source_marks(cat)
-        marks = cat.spark.createDataFrame(marks.collect(), marks.schema)  # three rows, fixed before the read
+    if not index.load_complete():
+        cat, as_of = cat.refreshed(), utc_time()
+        index.create()
         # Saved first: if the load stops, what changes before it is resumed is still found by the next pass.
-        store.save_cursors(marks, FULL_LOAD_BATCH)
-        store.write_batch(full_documents(cat), FULL_LOAD_BATCH)
-        if transport:
-            deliver(store.batch_documents(FULL_LOAD_BATCH), store, transport)
-        store.mark_load_complete()
-    return store.current().select(*DOCUMENT_COLUMNS)
-
-
-def resume_interrupted_load(cat: Catalog, store: IndexStore, log: DataFrame | None = None,
-                            transport: Callable | None = None) -> DataFrame:
-    """Finish a stopped full load: write only the full-load documents the index lacks.
-
-    ``log`` is the index's version log (the store's own log by default).
-    With ``transport``, the whole index is sent, since nobody knows what the
-    stopped load had sent.  Returns the documents written by this run; marks
-    the load complete after.
+        index.save_cursors(fixed(source_marks(cat)))
+        batch = index.write(full_documents(cat), as_of)
+        if server:
+            deliver(index.written(batch), index, server)
+        index.mark_load_complete()
+    return index.current()
+
+
+def resume_interrupted_load(cat: Catalog, index: FilmIndex, log: DataFrame | None = None,
+                            server: Callable | None = None) -> DataFrame:
+    """Finish a stopped full load: write only the first-load documents whose ids the index lacks.
+
+    ``log`` holds the ids that were written (the index's own documents by default).  A search
+    server gets the whole index, since nobody knows what the stopped load had sent.
+    Returns the documents written by this run.
     """
-    if store.load_complete():
+    if index.load_complete():
         return cat.spark.createDataFrame([], full_documents(cat).schema)
-    store.create_if_absent(INDEX_MAPPING)
-    current_log = log if log is not None else store.log()
-    missing = missing_from_index(full_documents(cat), current_log)
-    batch = store.next_batch()
-    store.write_batch(missing, batch)
-    if transport:
-        deliver(store.current().select(*DOCUMENT_COLUMNS), store, transport)
-    store.mark_load_complete()
-    return store.batch_documents(batch)
-
-
-def incremental_refresh(cat: Catalog, store: IndexStore, cursors: DataFrame | None = None,
-                        compact_every: int | None = 20, look_back: int = 0,
-                        transport: Callable | None = None) -> DataFrame:
-    """One polling pass: rebuild and upsert every film affected since the saved cursors.
-
-    Cursors come from the store when it has saved any, else from ``cursors``.
-    The new marks are computed from the data before the documents are read,
-    and saved only after the documents are written.  With ``compact_every``,
-    every n-th batch also writes a snapshot of the current index so reads
-    stay proportional to the index, not its history.  ``look_back`` seconds
-    before each mark are read again, for rows whose transaction was committed
-    only after later ones had been seen.  With ``transport``, the documents are
-    also sent to a search server.  Returns the documents upserted by this pass.
+    as_of = utc_time()
+    index.create()
+    written = log if log is not None else index.table("documents").where("reason is null")
+    batch = index.write(missing_from_index(full_documents(cat), written), as_of)
+    if server:
+        deliver(index.current(), index, server)
+    index.mark_load_complete()
+    return index.written(batch)
+
+
+def incremental_refresh(cat: Catalog, index: FilmIndex, cursors: DataFrame | None = None, look_back: int = 0,
+                        server: Callable | None = None, build: Callable = incremental_documents) -> DataFrame:
+    """One polling pass: rebuild and write every film affected since the saved cursors.
+
+    Cursors come from the index, or from ``cursors`` before it has any.  ``look_back``
+    seconds before each mark are read again, for rows that were committed late.
+    Returns the documents written by this pass.
+    """
+    cat, as_of = cat.refreshed(), utc_time()
+    saved = fixed(index.cursors())
+    if saved.isEmpty():
+        saved = cursors if cursors is not None else cat.spark.createDataFrame([], NO_CURSORS)
+    new_marks = fixed(advance_cursors(cat, saved))
+    # Three scans are restricted to these ids, so they are worked out once.
+    affected = cut_lineage(affected_films(cat, read_marks(saved, look_back=look_back)).select("id"))
+    batch = index.write(build(cat, affected), as_of)
+    if server:
+        deliver(index.written(batch), index, server)
+    index.save_cursors(new_marks.select("source", F.coalesce("high_water", "old_mark").alias("high_water")))
+    return index.written(batch)
+
+
+def search_server_sync(cat: Catalog, index: FilmIndex, server: Callable | None, cursors: DataFrame | None = None,
+                       look_back: int = LATEST_COMMIT) -> DataFrame:
+    """One pass from the catalogue (``JdbcCatalog`` for a database) to the search server.
+
+    Like ``incremental_refresh``, with canonical documents and a look-back that covers the latest
+    commits.  Without a server, the bulk requests are left to be sent in the index folder's ``requests``.
+    """
+    docs = incremental_refresh(cat, index, cursors, look_back, server, canonical_documents)
+    if not server:
+        index.add("requests", bulk_requests(docs))
+    return docs
+
+
+def link_edit_refresh(cat: Catalog, index: FilmIndex, cursors: DataFrame | None = None,
+                      server: Callable | None = None) -> DataFrame:
+    """Rebuild the films whose links were added, edited or removed since the feed was last read.
+
+    What counts is when a change arrived, not when it was made, so late ones are found too.
+    The first time, the feed is read from the moment the film cursor was saved.
     """
-    cat = cat.refreshed()
-    saved = store.cursors()
-    cursor_table = saved if saved is not None else cursors
-    if cursor_table is None:
-        cursor_table = cat.spark.createDataFrame([], "source string, high_water timestamp_ntz, saved_at timestamp_ntz")
-    marks = read_marks(cursor_table, look_back=look_back)
-    advanced = advance_cursors(cat, cursor_table)
-    new_marks = cat.spark.createDataFrame(advanced.collect(), advanced.schema)  # three rows
-    # The id set restricts three scans; materialize it once instead of re-deriving it per scan.
-    affected = cut_lineage(affected_films(cat, marks).select("id"))
-    docs = incremental_documents(cat, affected)
-    batch = store.next_batch()
-    store.write_batch(docs, batch)
-    if transport:
-        deliver(store.batch_documents(batch), store, transport)
-    store.save_cursors(new_marks.select("source", F.coalesce("high_water", "old_mark").alias("high_water")), batch)
-    if compact_every and batch % compact_every == 0:
-        store.compact()
-    return store.batch_documents(batch)
+    cat, as_of = cat.refreshed(), utc_time()
+    own = index.cursors().where("source = 'link_changes'").select("high_water").first()
+    if own is None and cursors is not None:
+        own = cursors.where("source = 'film_work'").select("saved_at").first()
+    films, read_to = films_with_changed_links(cat, own[0] if own else None)
+    batch = index.write(canonical_documents(cat, cut_lineage(films)), as_of)
+    if server:
+        deliver(index.written(batch), index, server)
+    if read_to:
+        index.save_cursors(cat.spark.createDataFrame([("link_changes", read_to)], "source string, high_water timestamp_ntz"))
+    return index.written(batch)
+
+
+def deliver(docs: DataFrame, index: FilmIndex, server: Callable) -> DataFrame:
+    """Send documents (or actions, see ``bulk_ndjson``) to the search server until it has taken or refused each.
+
+    The server's index is created first if it is absent.  Every answer is stored, and so is each document's
+    outcome, with the error of those refused for good.  Raises ``DeliveryError`` if documents
+    still met temporary errors at the last attempt.
+    """
+    server.create_index(INDEX_MAPPING)
+    keep = lambda answers: index.table("answers", index.add("answers", answers))
+    outcomes = index.table("deliveries", index.add("deliveries", resend_until_accepted(docs, server, keep=keep)))
+    undelivered = outcomes.where(F.col("status") == "given_up").count()
+    if undelivered:
+        raise DeliveryError(f"{undelivered} documents could not be delivered; run the job again")
+    return outcomes
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -148,20 +182,12 @@ def store_bulk_rejects(responses: DataFrame, root: str) -> DataFrame:
     return write_table(bulk_reject_report(responses), f"{root}/rejects")
 
 
-def store_requests(docs: DataFrame, root: str, batch_size: int = 200) -> DataFrame:
-    """Write the bulk requests of ``docs`` to ``<root>/requests``, one row each, ready for ``send_requests``."""
-    return write_table(bulk_requests(docs, batch_size=batch_size), f"{root}/requests")
-
+def store_requests(docs: DataFrame, root: str, batch_size: int = 200, server: Callable | None = None) -> DataFrame:
+    """Write the bulk requests of ``docs`` to ``<root>/requests``, one row each.
 
-def deliver(docs: DataFrame, store: IndexStore, transport: Callable) -> DataFrame:
-    """Send documents to the search server and store each one's outcome below the index folder.
-
-    Raises ``DeliveryError`` if any document still met a temporary error
-    after the last attempt; documents that the server rejects for good are
-    only recorded.
+    With a ``server`` they are sent from there, and its answer to each is written to ``<root>/answers``.
     """
-    outcomes = write_table(resend_until_accepted(docs, transport), f"{store.root}/deliveries/{uuid.uuid4().hex}")
-    undelivered = outcomes.where(F.col("status") == "given_up").count()
-    if undelivered:
-        raise DeliveryError(f"{undelivered} documents could not be delivered; run the job again")
-    return outcomes
+    requests = write_table(bulk_requests(docs, batch_size=batch_size), f"{root}/requests")
+    if server:
+        write_table(send_requests(requests, server), f"{root}/answers")
+    return requests

@@ -8,12 +8,14 @@ session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfold.operators import analysis, bulk, changes, documents, feed, index, quality, stats, validation
 from docfold.plans import jobs
-from docfold.plans.index_store import IndexStore
+from docfold.plans.film_index import FilmIndex
 from docfold.session import cut_lineage, run_dir
 from docfold.sources.catalog import Catalog
 from docfold.streaming import feeds
@@ -83,12 +85,6 @@ def link_only_changes(spark: SparkSession, base: str) -> DataFrame:
     return changes.link_only_changes(cat, _marks(cat))
 
 
-def link_change_films(spark: SparkSession, base: str) -> DataFrame:
-    """Films reached by link-row changes in the feed since the film mark."""
-    cat = _cat(spark, base)
-    return changes.link_change_films(cat, _marks(cat))
-
-
 def refresh_backlog(spark: SparkSession, base: str) -> DataFrame:
     """Rows waiting for the next poll per source, and how far they are ahead of the mark."""
     cat = _cat(spark, base)
@@ -129,6 +125,12 @@ def edit_bursts(spark: SparkSession, base: str) -> DataFrame:
     return feed.edit_bursts(_cat(spark, base).entity_changes)
 
 
+def change_to_index_delay(spark: SparkSession, base: str) -> DataFrame:
+    """How long each saved film change took to reach the index; nulls for those that never did."""
+    cat = _cat(spark, base)
+    return feed.change_to_index_delay(cat.entity_changes, cat.movie_index)
+
+
 # ---------------------------------------------------------------- documents
 
 def full_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -229,11 +231,36 @@ def document_field_changes(spark: SparkSession, base: str) -> DataFrame:
                                         documents.canonical_documents(cat))
 
 
+def index_repair(spark: SparkSession, base: str) -> DataFrame:
+    """The writes and deletions that bring the index in line with the catalogue.
+
+    They are also written as bulk request lines, and the repaired index as a table of its own.
+    """
+    cat, root = _cat(spark, base), run_dir(spark, "index-repair")
+    current = index.latest_document_versions(cat.movie_index)
+    actions = jobs.write_table(index.repair_actions(current, documents.canonical_documents(cat)), f"{root}/actions")
+    bulk.write_ndjson(bulk.bulk_ndjson(actions), f"{root}/requests")
+    index.apply_actions(current, actions).write.parquet(f"{root}/index")
+    return actions
+
+
+def deleted_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Indexed documents whose film was deleted according to the feed; their delete actions are written as bulk lines."""
+    cat, root = _cat(spark, base), run_dir(spark, "deleted-documents")
+    deleted = jobs.write_table(index.deleted_documents(cat.entity_changes, cat.movie_index), f"{root}/deleted")
+    bulk.write_ndjson(bulk.delete_actions(deleted), f"{root}/requests")
+    return deleted
+
+
 # ---------------------------------------------------------------- bulk
 
-def bulk_batches(spark: SparkSession, base: str) -> DataFrame:
-    """Request bodies of at most 200 first-load documents, written to a table; the request of each document."""
-    requests = jobs.store_requests(documents.full_documents(_cat(spark, base)), run_dir(spark, "bulk-batches"))
+def bulk_batches(spark: SparkSession, base: str, server: Callable | None = None) -> DataFrame:
+    """The bulk request, of at most 200 first-load documents, that each document goes into.
+
+    The requests are written to a table, and sent from there if a ``server`` is given, whose answers are stored.
+    """
+    docs = documents.full_documents(_cat(spark, base))
+    requests = jobs.store_requests(docs, run_dir(spark, "bulk-batches"), server=server)
     return requests.select(F.explode("ids").alias("id"), F.col("request_id").alias("batch"))
 
 
@@ -244,9 +271,11 @@ def bulk_ndjson_export(spark: SparkSession, base: str) -> DataFrame:
     return encoded
 
 
-def bulk_send(spark: SparkSession, base: str) -> DataFrame:
-    """The bulk requests of every first-load document, written to a table for ``operators.bulk.send_requests``."""
-    return jobs.store_requests(documents.full_documents(_cat(spark, base)), run_dir(spark, "bulk-send"))
+def bulk_send(spark: SparkSession, base: str, server: Callable | None = None) -> DataFrame:
+    """Deliver every first-load document in bulk requests; the ``server``'s answer to each, or the requests without one."""
+    root = run_dir(spark, "bulk-send")
+    requests = jobs.store_requests(documents.full_documents(_cat(spark, base)), root, server=server)
+    return spark.read.parquet(f"{root}/answers") if server else requests
 
 
 def bulk_reject_report(spark: SparkSession, base: str) -> DataFrame:
@@ -259,6 +288,12 @@ def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     return bulk.reject_reason_counts(bulk.bulk_reject_report(_cat(spark, base).bulk_responses))
 
 
+def response_versions(spark: SparkSession, base: str) -> DataFrame:
+    """The document version that was online when each answered write was sent."""
+    cat = _cat(spark, base)
+    return bulk.response_versions(cat.bulk_responses, cat.movie_index)
+
+
 def pending_resend(spark: SparkSession, base: str) -> DataFrame:
     """Films whose latest bulk write failed."""
     return bulk.pending_resend(_cat(spark, base).bulk_responses)
@@ -433,29 +468,37 @@ def approx_term_document_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 def full_index_load(spark: SparkSession, base: str) -> DataFrame:
     """First start: load every first-load document into a new index."""
-    store = IndexStore(spark, run_dir(spark, "index"))
-    return jobs.full_index_load(_cat(spark, base), store)
+    return jobs.full_index_load(_cat(spark, base), FilmIndex(spark, run_dir(spark, "index")))
 
 
 def resume_interrupted_load(spark: SparkSession, base: str) -> DataFrame:
     """Finish a stopped load whose index already holds the version log's documents."""
-    store = IndexStore(spark, run_dir(spark, "index"))
     cat = _cat(spark, base)
-    return jobs.resume_interrupted_load(cat, store, log=cat.movie_index)
+    return jobs.resume_interrupted_load(cat, FilmIndex(spark, run_dir(spark, "index")), log=cat.movie_index)
 
 
 def incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
     """One polling pass from the saved cursors into a new index."""
-    store = IndexStore(spark, run_dir(spark, "index"))
     cat = _cat(spark, base)
-    return jobs.incremental_refresh(cat, store, cat.sync_cursors)
+    return jobs.incremental_refresh(cat, FilmIndex(spark, run_dir(spark, "index")), cat.sync_cursors)
+
+
+def search_server_sync(spark: SparkSession, base: str, server: Callable | None = None) -> DataFrame:
+    """One pass from the catalogue to a search ``server``, late commits of 30 days included: the documents sent."""
+    cat = _cat(spark, base)
+    return jobs.search_server_sync(cat, FilmIndex(spark, run_dir(spark, "index")), server, cat.sync_cursors)
+
+
+def link_edit_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the films whose links were added, edited or removed since the film cursor was saved."""
+    cat = _cat(spark, base)
+    return jobs.link_edit_refresh(cat, FilmIndex(spark, run_dir(spark, "index")), cat.sync_cursors)
 
 
 def stream_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Streaming refresh over the whole change feed into a new index."""
-    store = IndexStore(spark, run_dir(spark, "stream-index"))
-    cat = _cat(spark, base)
-    return feeds.run_refresh(cat, base, store, pattern="entity_changes.parquet")
+    target = FilmIndex(spark, run_dir(spark, "stream-index"))
+    return feeds.run_refresh(_cat(spark, base), base, target, pattern="entity_changes.parquet")
 
 
 def stream_distinct_changes(spark: SparkSession, base: str) -> DataFrame:

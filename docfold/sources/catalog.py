@@ -36,6 +36,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
                                ("created_at", NTZ)),
     "entity_changes": _schema(("change_seq", T.LongType()), ("source", STR), ("entity_id", STR),
                               ("op", STR), ("updated_at", NTZ), ("received_at", NTZ)),
+    "link_changes": _schema(("change_seq", T.LongType()), ("source", STR), ("entity_id", STR), ("op", STR),
+                            ("film_work_id", STR), ("updated_at", NTZ), ("received_at", NTZ)),
     "bulk_responses": _schema(("response_id", T.LongType()), ("sent_at", NTZ), ("index_name", STR),
                               ("status_code", T.IntegerType()), ("body", STR)),
     "doc_submissions": _schema(("submission_id", T.LongType()), ("film_work_id", STR), ("source", STR),

@@ -67,7 +67,7 @@ def test_first_page_is_prefix_of_scan(spark, sf001):
     assert page == scan
 
 
-def test_changes_seen_only_through_links_and_the_feed(spark, tmp_path):
+def test_changes_seen_only_through_links(spark, tmp_path):
     """New links of unchanged films are reported, unless a changed person already leads to the film."""
     folder = write_catalog(spark, str(tmp_path), updated={"p4": T1})
     cat = Catalog(spark, folder)
@@ -75,14 +75,8 @@ def test_changes_seen_only_through_links_and_the_feed(spark, tmp_path):
            "genre_film_work": [("n3", "f2", "g1", T1)]}
     for name, rows in new.items():
         spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.mode("append").parquet(f"{folder}/{name}.parquet")
-    feed = [(1, "person_film_work", "n1", "insert", T1, T1), (1, "person_film_work", "n1", "insert", T1, T1),
-            (2, "person_film_work", "n1", "update", T1, T1), (3, "genre_film_work", "n3", "insert", T0, T1),
-            (4, "genre_film_work", "gone", "delete", T1, T1)]
-    columns = "change_seq bigint, source string, entity_id string, op string, updated_at timestamp_ntz, received_at timestamp_ntz"
-    spark.createDataFrame(feed, columns).write.parquet(f"{folder}/entity_changes.parquet")
     marks = C.read_marks(cat.sync_cursors)
     assert {tuple(r) for r in C.link_only_changes(cat, marks).collect()} == {("f3", 2), ("f2", 1)}
-    assert [tuple(r) for r in C.link_change_films(cat, marks).collect()] == [("f3", 2)]
 
 
 def test_cursor_missed_changes(spark):

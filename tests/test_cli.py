@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from docfold.__main__ import main
-from docfold.plans.index_store import IndexStore
+from docfold.plans.film_index import FilmIndex
 
 
 def test_cli_query_and_jobs(spark, data_root, tmp_path):
@@ -13,6 +13,6 @@ def test_cli_query_and_jobs(spark, data_root, tmp_path):
     assert spark.read.parquet(out).count() > 0
     index = str(tmp_path / "index")
     assert main(["full-load", "--catalog", catalog, "--index", index], spark=spark) == 0
-    assert IndexStore(spark, index).load_complete()
+    assert FilmIndex(spark, index).load_complete()
     assert main(["refresh", "--catalog", catalog, "--index", index], spark=spark) == 0
-    assert len(IndexStore(spark, index).batches()) == 2
+    assert FilmIndex(spark, index).table("cursors").select("batch").distinct().count() == 2

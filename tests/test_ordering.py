@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from docfold.operators.ordering import global_row_number, prior_max
+from docfold.operators.ordering import global_row_number, prior_max, running_value, session_numbers
 
 
 def test_global_row_number(spark):
@@ -55,3 +55,17 @@ def test_session_numbers_hot_key_across_partitions(spark):
     expected = 1 + sum(1 for a, b in zip(times, times[1:]) if b - a >= dt.timedelta(minutes=30))
     assert len({r["s"] for r in got if r["key"] == "k"}) == expected
     assert len({r["s"] for r in got}) == expected + 1
+
+
+def test_running_values_cross_partition_edges(spark):
+    """One key holds nearly all rows and spans many partitions."""
+    rows = [("busy" if i % 50 else f"k{i % 7}", i, (i * 37) % 101 if i % 9 == 0 else None) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, at long, v long").repartition(6)
+    for latest in (False, True):
+        expected, seen = {}, {}
+        for key, at, value in rows:
+            if value is not None:
+                seen[key] = value if latest else max(value, seen.get(key, value))
+            expected[at] = seen.get(key)
+        found = running_value(df, "k", ["at"], "v", "so_far", latest, num_partitions=16)
+        assert {r["at"]: r["so_far"] for r in found.collect()} == expected
