@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.operators import analysis, bulk, changes, documents, feed, index, quality, stats, validation
+from docfold.operators import analysis, bulk, changes, documents, feed, index, quality, search, stats, validation
 from docfold.plans import jobs
 from docfold.plans.film_index import FilmIndex
 from docfold.session import cut_lineage, run_dir
@@ -323,8 +323,19 @@ def submission_source_quality(spark: SparkSession, base: str) -> DataFrame:
     return validation.submission_source_quality(_cat(spark, base).doc_submissions)
 
 
+def match_submissions(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 films that each submission without a known film is most likely about."""
+    cat = _cat(spark, base)
+    return search.match_submissions(cat.doc_submissions, cat.film_work)
+
+
 # ---------------------------------------------------------------- catalogue quality
 
+def misspelled_people(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of names that differ by one or two letters."""
+    return search.misspelled_people(_cat(spark, base).person)
+
+
 def source_integrity_check(spark: SparkSession, base: str) -> DataFrame:
     """Defect counts of the catalogue tables."""
     return jobs.write_table(quality.source_integrity_check(_cat(spark, base)), run_dir(spark, "integrity"))
