@@ -14,7 +14,8 @@ histogram of the order and the rows of one of its 4,096 bins, so no task sees a
 whole source; the documents themselves are never shuffled or sorted.
 
 Sizes that are null count as 0, and a null source is a source of its own.  Rows
-equal in every column share their draw.  Sources without any size take nothing.
+equal in every column share their draw.  Sources without any size take nothing.  Columns of
+``docs`` named like the new ones are replaced.
 """
 
 from __future__ import annotations
@@ -53,7 +54,8 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, source: str =
     ``weights`` has one row (source, weight) for each source.
     """
     draw = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns])
-    sized = docs.withColumns({"size": F.coalesce(size, F.lit(0)).cast("long"), "_draw": draw})
+    sized = (docs.withColumns({"size": F.coalesce(size, F.lit(0)).cast("long"), "_draw": draw})
+             .drop("source_size", "target", "copies"))
     drawn = cut_lineage(sized.select(F.col(source).alias("source"), "size", "_draw"))
     in_bin = F.shiftright("_draw", 64 - BIN_BITS)
 
@@ -70,7 +72,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, source: str =
     so_far = F.sum("bin_size").over(Window.partitionBy("source").orderBy("bin"))
     edges = (bins.withColumn("end", so_far).alias("b")
              .join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")))
-             .where((F.col("end") > F.col("rest")) & (F.col("end") - F.col("bin_size") <= F.col("rest")))
+             .where((F.col("rest") > 0) & (F.col("end") > F.col("rest")) & (F.col("end") - F.col("bin_size") <= F.col("rest")))
              .select("t.source", "bin", "rest", (F.col("end") - F.col("bin_size")).alias("start")))
     order = Window.partitionBy("e.source", "e.bin").orderBy("_draw")
     middle = F.col("start") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
