@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+CONTROL = r"[\x00-\x20\x7F]"  # what a URL in a header line can't hold, the space included
 # Digits of Spark's conv() in base 32, and those of the base32 alphabet of RFC 4648.
 CONV_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -39,6 +40,11 @@ def _field(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
+def _utc_text(time: Column) -> Column:
+    """A moment as ``WARC-Date`` writes it, in UTC whatever the session's zone."""
+    return F.date_format(F.to_utc_timestamp(time, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def write_archive(pages: DataFrame, root: str, min_revisit_bytes: int = 0) -> None:
     """Archive ``pages`` (page_id, url, html) below ``root``, which must not exist yet.
 
@@ -52,13 +58,14 @@ def write_archive(pages: DataFrame, root: str, min_revisit_bytes: int = 0) -> No
     # The record ids are random: they are written down before anything refers to them.
     (captured.select("page_id", "url", "address", F.length("payload").cast("long").alias("payload_bytes"),
                      base32_sha1(F.col("payload")).alias("payload_digest"), F.uuid().alias("record_id"),
-                     F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at"))
+                     _utc_text(F.current_timestamp()).alias("captured_at"))
      .write.parquet(f"{root}/captures"))
     captures = spark.read.parquet(f"{root}/captures")
 
     first = captures.groupBy("address").agg(F.max(F.struct("page_id", "record_id")).alias("response"))
     revisits = (F.col("payload_bytes") >= min_revisit_bytes) & (F.col("record_id") != F.col("response.record_id"))
-    url = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
+    encoded = F.transform(F.split("url", ""), lambda c: F.when(c.rlike(CONTROL), F.format_string("%%%02X", F.ascii(c))).otherwise(c))
+    url = F.when(F.col("url").rlike(CONTROL), F.array_join(encoded, "")).otherwise(F.col("url"))
     block_bytes = F.lit(len(HTTP_HEADER)) + F.when(revisits, 0).otherwise(F.col("payload_bytes"))
     header = F.concat(
         F.lit("WARC/1.1\r\n"),
