@@ -2,10 +2,16 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the
 folder of the tables; its result is written and read again before the next stage.
+
+Documents may have any further columns, of any name; they go through unchanged, apart from ``shard``
+and ``slot``, which the last stage sets.  Null texts count as empty.  Texts without words are
+no copies of each other.  Of rows that repeat a text, one stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +23,22 @@ from docfold.session import run_dir
 SHARDS = 8
 
 
+def _apply(docs: DataFrame, columns: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` over the named columns, with all others packed away, so that no name clashes with its own."""
+    named = [c for c in columns if c in docs.columns]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in named]
+    kept = stage(docs.select(*named, F.struct(*others, F.lit(0).alias("_packed")).alias("_others")))
+    return kept.select(*[F.col(c) if c in named else F.col(f"_others.`{c}`") for c in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules, weighted by their accuracy, find more likely good than bad; short ones too."""
-    return quality.judge_quality(quality.text_statistics(docs)).where(quality.likely_good()).select(docs.columns)
+    return _apply(docs, ["text"], lambda texts: quality.judge_quality(quality.text_statistics(texts)).where(quality.likely_good()))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return _apply(docs, ["doc_id", "text"], near_duplicates.drop_near_duplicates)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +48,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it: up to three times, or not at all."""
-    mixed = mixing.mix_sources(docs, word_count("text"), source_weights(docs))
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(docs.columns)
+    def taken(texts: DataFrame) -> DataFrame:
+        mixed = mixing.mix_sources(texts, word_count("text"), source_weights(texts))
+        return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+
+    return _apply(docs, ["text", "source"], taken)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
