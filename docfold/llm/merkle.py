@@ -40,7 +40,7 @@ NODES = "tree string, level int, place long, size long, digest string"
 
 
 class Manifest(NamedTuple):
-    """``leaves``: tree, place, digest and the caller's ``row``; ``nodes``: all levels; ``trees``: one row per group."""
+    """``leaves``: tree, place, chunk, digest and the caller's ``row``; ``nodes``: all levels; ``trees``: one row per group."""
 
     leaves: DataFrame
     nodes: DataFrame
@@ -82,6 +82,12 @@ def grow_trees(leaves: DataFrame) -> DataFrame:
     return nodes
 
 
+def _by_chunk(trees: DataFrame, size: str) -> DataFrame:
+    """``trees`` with a row for each chunk of leaves, so that a join by chunk deals a large tree to many tasks."""
+    last = F.expr(f"({size} - 1) div {CHUNK}")
+    return trees.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("chunk"))
+
+
 def build_manifest(rows: DataFrame, key: str, group: str, digest: str = "leaf") -> Manifest:
     """The manifest of ``rows``, whose column ``digest`` holds each one's own digest (see ``record_digest``)."""
     name = F.coalesce(F.concat(F.lit("1"), F.col(f"`{group}`").cast("string")), F.lit("0"))
@@ -89,9 +95,9 @@ def build_manifest(rows: DataFrame, key: str, group: str, digest: str = "leaf")
                         F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
     leaves = global_row_number(named, ["tree"], ["key", "digest"], "number").select(
         "tree", (F.col("number") - 1).alias("place"), "digest", "row")
-    leaves = cut_lineage(leaves)
+    leaves = cut_lineage(leaves.withColumn("chunk", F.expr(f"place div {CHUNK}")))
     sizes = leaves.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
-    nodes = grow_trees(leaves.join(sizes, "tree").select("tree", F.lit(0).alias("level"), "place", "size", "digest"))
+    nodes = grow_trees(leaves.join(_by_chunk(sizes, "size"), ["tree", "chunk"]).select("tree", F.lit(0).alias("level"), "place", "size", "digest"))
     subroots = nodes.where("size = 1").join(sizes.withColumnRenamed("size", "n_leaves"), "tree")
     trees = cut_lineage(global_row_number(subroots, [], ["tree"], "number").select(
         "tree", "n_leaves", F.col("digest").alias("subroot"), (F.col("number") - 1).alias("tree_place")))
@@ -168,8 +174,7 @@ def prove(manifest: Manifest, leaves: DataFrame | None = None) -> DataFrame:
     ``row, digest, subroot`` and for each level from the leaf to the root ``siblings``, the
     other digests of its run, and ``places``, where in the run its own digest goes.
     """
-    wanted = ((leaves if leaves is not None else manifest.leaves).join(manifest.trees, "tree")
-              .withColumn("chunk", F.expr(f"place div {CHUNK}")))
+    wanted = (leaves if leaves is not None else manifest.leaves).join(_by_chunk(manifest.trees, "n_leaves"), ["tree", "chunk"])
     missing = (wanted.select("tree", "chunk", "place", "n_leaves", "tree_place", "n_trees").groupBy("tree", "chunk")
                .applyInPandas(_missing_of_chunk, "for_tree string, chunk long, tree string, level int, place long"))
     fetched = missing.join(manifest.nodes.drop("size"), ["tree", "level", "place"])
