@@ -539,3 +539,10 @@ def stream_submission_validation(spark: SparkSession, base: str) -> DataFrame:
 def stream_edit_bursts(spark: SparkSession, base: str) -> DataFrame:
     """Editing sessions per entity maintained as the feed streams in."""
     return feeds.run_edit_bursts(spark, base, run_dir(spark, "edit-bursts"), pattern="entity_changes.parquet")
+
+
+def stream_overdue_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Saved film changes that have not reached the index after 30 days, found while feed and version log stream in."""
+    changes = feeds.stream_table(spark, base, "entity_changes", "entity_changes.parquet")
+    versions = feeds.stream_table(spark, base, "movie_index", "movie_index.parquet")
+    return feeds.run_overdue_changes(spark, changes, versions, run_dir(spark, "overdue-changes"))
