@@ -3,6 +3,9 @@
 * Distinct people per genre: one HyperLogLog sketch of person ids per film,
   unioned per genre.  Each film's sketch is replicated only to its own few
   genres, so the person-by-genre product per film is never materialized.
+* Catalogue cube: each film is folded to one row with a sketch of its people per
+  role, and stands once in every group it belongs to.  Films are then plain counts,
+  exact without a distinct, and all groupings come from one pass.
 * Rating quantiles per genre: Greenwald-Khanna digests (``percentile_approx``)
   merged map-side, so a genre on a third of all films is no single large task.
 * Genre suggestions: a multinomial naive Bayes model over description terms,
@@ -11,11 +14,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docfold.operators.analysis import analyze_fields
-from docfold.operators.documents import genre_links
+from docfold.operators.documents import ROLES, build_documents, genre_links, person_links
 from docfold.session import cut_lineage
 from docfold.sources.catalog import Catalog
 
@@ -38,6 +41,39 @@ def approx_distinct_people_per_genre(cat: Catalog, lg_k: int = HLL_LG_K) -> Data
     return per_genre.select("genre", F.hll_sketch_estimate("sk").cast("double").alias("people_estimate"))
 
 
+def catalogue_cube(cat: Catalog, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Films and estimated people for every combination of genre, role and rating band, totals included.
+
+    ``by_genre``, ``by_role`` and ``by_rating`` say what a row is split by.  A film without a
+    genre, role or finite rating counts under null in that split.
+    """
+    def split(name: str, values: Column, total: Column) -> Column:
+        """All groups of one dimension that a film is in: the total, and each of its values."""
+        return F.inline(F.concat(F.array(F.struct(F.lit(False).alias(f"by_{name}"), total.alias(name))),
+                                 F.transform(values, lambda v: F.struct(F.lit(True).alias(f"by_{name}"), v.alias(name)))))
+
+    def or_null(values: Column, kind: str) -> Column:
+        return F.when(F.size(values) > 0, values).otherwise(F.array(F.lit(None).cast(kind)))
+
+    crew = (person_links(cat, keep_dangling=False).groupBy(F.col("film_id").alias("id"))
+            .agg(F.hll_sketch_agg("pid", lg_k).alias("people"), F.collect_set("role").alias("roles"),
+                 *[F.hll_sketch_agg(F.when(F.col("role") == role, F.col("pid")), lg_k).alias(role) for role in ROLES]))
+    credited = "struct<role:string,people:binary>"
+    by_role = F.filter(F.array(*[F.when(F.array_contains("roles", role), F.struct(F.lit(role).alias("role"), F.col(role).alias("people")))
+                                 for role in ROLES]), lambda r: r.isNotNull())
+    rating = F.col("rating")
+    band = F.when(~F.isnan(rating) & (F.abs(rating) < float("inf")), F.floor(rating))
+    films = (build_documents(cat, people=False).select("id", "genre", band.alias("band")).join(crew, "id", "left")
+             .select("genre", "band", by_role.alias("credits"), F.struct(F.lit(None).cast("string").alias("role"), "people").alias("crew")))
+    groups = (films.select("band", "credits", "crew", split("genre", or_null(F.col("genre"), "string"), F.lit(None).cast("string")))
+              .select("band", "by_genre", "genre", split("role", or_null(F.col("credits"), credited), F.col("crew")))
+              .select("by_genre", "genre", "by_role", "role", split("rating", F.array("band"), F.lit(None).cast("long"))))
+    return (groups.groupBy("by_genre", "by_role", "by_rating", "genre", F.col("role.role").alias("role"),
+                           F.col("rating").alias("rating_band"))
+            .agg(F.count(F.lit(1)).alias("films"),
+                 F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("role.people")), F.lit(0)).cast("double").alias("people_estimate")))
+
+
 def approx_rating_quantiles(cat: Catalog, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact count and approximate median and 90th percentile of ratings per genre."""
     rated = cat.film_work.where(F.col("rating").isNotNull()).select(F.col("id").alias("film_id"), "rating")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.operators import analysis, bulk, changes, documents, feed, index, quality, search, stats, validation
+from docfold.operators import analysis, bulk, changes, documents, drift, feed, index, quality, search, stats, validation
 from docfold.plans import jobs
 from docfold.plans.film_index import FilmIndex
 from docfold.session import cut_lineage, run_dir
@@ -329,6 +329,11 @@ def match_submissions(spark: SparkSession, base: str) -> DataFrame:
     return search.match_submissions(cat.doc_submissions, cat.film_work)
 
 
+def producer_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Fields that producers submit without or against the index mapping."""
+    return drift.producer_schema_drift(_cat(spark, base).doc_submissions)
+
+
 # ---------------------------------------------------------------- catalogue quality
 
 def misspelled_people(spark: SparkSession, base: str) -> DataFrame:
@@ -413,6 +418,11 @@ def approx_distinct_people_per_genre(spark: SparkSession, base: str) -> DataFram
     return stats.approx_distinct_people_per_genre(_cat(spark, base))
 
 
+def catalogue_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Films and people for every combination of genre, role and rating band."""
+    return stats.catalogue_cube(_cat(spark, base))
+
+
 def approx_rating_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile rating per genre."""
     return stats.approx_rating_quantiles(_cat(spark, base))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from docfold.operators import stats as S
-from docfold.operators.documents import genre_links
+from docfold.operators.documents import canonical_documents, genre_links
 from docfold.sources.catalog import Catalog
 
 
@@ -23,6 +25,31 @@ def test_people_per_genre_within_5_percent(spark, sf001):
     assert all(abs(est[g] - exact[g]) <= 0.05 * exact[g] for g in exact)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cube_counts_films_exactly_and_people_within_5_percent(spark, data_root, folder):
+    cat = Catalog(spark, str(data_root / folder))
+    people = {r["id"] for r in cat.person.collect()}
+    genres = {r["id"]: r["genre"] for r in canonical_documents(cat).collect()}
+    crews: dict = {}
+    for r in cat.person_film_work.where(F.col("role").isin("actor", "writer", "director")).collect():
+        if r["person_id"] in people:
+            crews.setdefault(r["film_work_id"], {}).setdefault(r["role"], set()).add(r["person_id"])
+    films, linked = Counter(), defaultdict(set)
+    for film, rating in {r["id"]: r["rating"] for r in cat.film_work.collect()}.items():
+        crew = crews.get(film, {})
+        band = None if rating is None or not math.isfinite(rating) else math.floor(rating)
+        for genre in [(False, None), *((True, g) for g in genres[film] or [None])]:
+            for role in [(False, None), *((True, r) for r in crew or [None])]:
+                for rated in [(False, None), (True, band)]:
+                    key = (genre, role, rated)
+                    films[key] += 1
+                    linked[key] |= crew.get(role[1], set()) if role[0] else set().union(*crew.values())
+    found = {((r.by_genre, r.genre), (r.by_role, r.role), (r.by_rating, r.rating_band)): r
+             for r in S.catalogue_cube(cat).collect()}
+    assert {key: r.films for key, r in found.items()} == films
+    assert all(abs(r.people_estimate - len(linked[key])) <= 0.05 * len(linked[key]) for key, r in found.items())
+
+
 def test_rating_quantiles_rank_error(spark, sf001):
     cat = Catalog(spark, sf001)
     pairs = (genre_links(cat, keep_dangling=False).where(F.col("name").isNotNull())
