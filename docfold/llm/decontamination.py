@@ -5,13 +5,15 @@ similar to it: a weighted Jaccard similarity of 0.75 or more of their five-word
 shingles, each weighted by how often it occurs.  Letters of all scripts are lower-cased.
 
 Windows are compared by SimHash, with one fingerprint per item and one per window.
-The 64 bits are cut into one block more than the radius, so that any two fingerprints
-within the radius agree in a whole block and the block index finds all of them.  What
-it finds is compared exactly.
+Fingerprints are cut into blocks.  If two are within the radius, some block differs in no
+more bits than the radius divided by the number of blocks.  For every value of every block,
+a table tells which items are that close, so a window finds its candidates by one lookup a
+block.  What then lies within the radius in full is compared exactly.
 
 Most windows are ruled out before they get a fingerprint.  A window can reach the
 similarity only if at least three sevenths of the shingles of both sides are shared,
-so windows with fewer shingles that occur in any item are skipped, without loss.
+so windows with fewer shingles that occur in any item are skipped, without loss.  Long
+texts are taken in pieces, so that memory does not grow with the fingerprints of a text.
 
 The items go to every task, in parts of bounded size; a benchmark of several parts
 takes one scan of the documents for each.  Null and wordless texts contain nothing and
@@ -27,63 +29,64 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docfold.llm.shingles import WIDTH, shingle_hashes, word_hashes
+from docfold.llm.shingles import WIDTH, mix, shingle_hashes, word_hashes
 
 PERCENT = 75
-# Similar windows differ in 11 of 64 bits on average, with a standard deviation of 3.
-RADIUS = 24
+BLOCKS, BLOCK_BITS = 10, 12
+# Similar windows differ in 21 of 120 bits on average, with a standard deviation of 4.
+RADIUS = 39
+PIECE = 1 << 12  # windows that get their fingerprints together
 PART_BYTES = 16_000_000
 LEAK = "array<struct<item_id:{id},start:int,n_words:int,similarity:double>>"
-_BLOCKS = [int(b) for b in np.linspace(0, 64, RADIUS + 2)]
-_MASKS = np.array([(1 << high) - (1 << low) for low, high in zip(_BLOCKS, _BLOCKS[1:])], np.uint64)
 
 
 def _bits(shingles: np.ndarray) -> np.ndarray:
-    """A row of 64 numbers, 1 or -1, for each shingle."""
-    return np.unpackbits(shingles.view(np.uint8)).reshape(-1, 64).astype(np.int32) * 2 - 1
+    """A row of numbers, 1 or -1, for each shingle: one for each bit of a fingerprint."""
+    words = np.stack([shingles, mix(shingles + np.uint64(1))], axis=1)
+    return np.unpackbits(words.view(np.uint8), axis=1, count=BLOCKS * BLOCK_BITS).astype(np.int32) * 2 - 1
 
 
-def _fingerprints(sums: np.ndarray) -> np.ndarray:
-    """The SimHash for each row of summed bits."""
-    return np.packbits(sums > 0, axis=1).view(np.uint64).ravel()
+def _block_values(prints: np.ndarray) -> np.ndarray:
+    """The value of each block (first axis) of each fingerprint."""
+    return (prints.reshape(-1, BLOCKS, BLOCK_BITS) @ (1 << np.arange(BLOCK_BITS))).astype(np.uint16).T
 
 
 class _Items:
-    """Items of one number of words, ready to be compared with windows."""
+    """Items of one number of words, with a multi-index of their fingerprints."""
 
-    def __init__(self, width: int):
-        self.width, self.ids, self.counts, self.prints = width, [], [], []
-
-    def add(self, item_id: int, shingles: np.ndarray) -> None:
-        self.ids.append(item_id)
-        self.counts.append(Counter(shingles.tolist()))
-        self.prints.append(_fingerprints(_bits(shingles).sum(axis=0)[None])[0])
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.ids = [item_id for item_id, _ in items]
+        self.counts = [Counter(shingles.tolist()) for _, shingles in items]
+        prints = np.stack([_bits(shingles).sum(axis=0) > 0 for _, shingles in items])
+        self.prints = np.packbits(prints, axis=1)
+        every = np.arange(1 << BLOCK_BITS, dtype=np.uint16)[:, None]
+        self.close = [np.packbits(np.bitwise_count(every ^ values) <= RADIUS // BLOCKS, axis=1)
+                      for values in _block_values(prints)]
 
     def near(self, prints: np.ndarray) -> np.ndarray:
-        """(window, item) for all pairs within the radius."""
-        different = prints[:, None] ^ np.array(self.prints, np.uint64)[None, :]
-        share_block = np.zeros(different.shape, bool)
-        for mask in _MASKS:
-            share_block |= (different & mask) == 0
-        pairs = np.argwhere(share_block)
-        return pairs[np.bitwise_count(different[share_block]) <= RADIUS]
+        """(window, item) for all pairs within the radius, by window."""
+        found = np.zeros((len(prints), self.close[0].shape[1]), np.uint8)
+        for close, values in zip(self.close, _block_values(prints)):
+            found |= close[values]
+        pairs = np.argwhere(np.unpackbits(found, axis=1, count=len(self.ids)))
+        different = np.packbits(prints, axis=1)[pairs[:, 0]] ^ self.prints[pairs[:, 1]]
+        return pairs[np.bitwise_count(different).sum(axis=1) <= RADIUS]
 
 
 class Benchmark:
     """An index of benchmark items that finds them in texts."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        self.by_width: dict[int, dict[int, _Items]] = defaultdict(dict)
-        known = defaultdict(list)
+        grouped = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             words = word_hashes((text or "").lower())
-            if not len(words):
-                continue
-            width = min(WIDTH, len(words))
-            shingles = shingle_hashes(words, width)
-            self.by_width[width].setdefault(len(words), _Items(width)).add(item_id, shingles)
-            known[width].append(shingles)
-        self.known = {width: np.unique(np.concatenate(parts)) for width, parts in known.items()}
+            if len(words):
+                width = min(WIDTH, len(words))
+                grouped[width][len(words)].append((item_id, shingle_hashes(words, width)))
+        self.by_width = {width: {n_words: _Items(found) for n_words, found in lengths.items()}
+                         for width, lengths in grouped.items()}
+        self.known = {width: np.unique(np.concatenate([shingles for found in lengths.values() for _, shingles in found]))
+                      for width, lengths in grouped.items()}
 
     def _hits(self, shingles: np.ndarray, width: int) -> np.ndarray:
         """Which shingles occur in some item."""
@@ -100,25 +103,44 @@ class Benchmark:
             hits = self._hits(shingles, width)
             if not hits.any():
                 continue
-            so_far, sums = np.concatenate([[0], np.cumsum(hits)]), None
-            for n_words, items in lengths.items():
+            so_far, starts = np.concatenate([[0], np.cumsum(hits)]), {}
+            for n_words in lengths:
                 size = min(n_words, len(words)) - width + 1
                 least = PERCENT * (size + n_words - width + 1) / (100 + PERCENT)
-                starts = np.flatnonzero(so_far[size:] - so_far[:-size] >= least)
-                if not len(starts):
-                    continue
-                if sums is None:
-                    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_bits(shingles), axis=0)])
-                for window, item in items.near(_fingerprints(sums[starts + size] - sums[starts])):
-                    start = int(starts[window])
-                    found = Counter(shingles[start:start + size].tolist())
-                    shared = (found & items.counts[item]).total()
-                    similarity = shared / (size + n_words - width + 1 - shared)
-                    item_id = items.ids[item]
-                    if similarity * 100 >= PERCENT and similarity > best.get(item_id, (0, 0, 0, 0.0))[3]:
-                        best[item_id] = (item_id, start, min(n_words, len(words)), similarity)
+                found = np.flatnonzero(so_far[size:] - so_far[:-size] >= least)
+                if len(found):
+                    starts[n_words] = found
+            for low in range(0, len(shingles), PIECE) if starts else ():
+                here = {n: found[slice(*np.searchsorted(found, (low, low + PIECE)))] for n, found in starts.items()}
+                here = {n: found for n, found in here.items() if len(found)}
+                if here:
+                    self._compare(shingles, width, len(words), low, here, so_far, best)
         return list(best.values())
 
+    def _compare(self, shingles: np.ndarray, width: int, words: int, low: int, starts: dict[int, np.ndarray],
+                 so_far: np.ndarray, best: dict) -> None:
+        """Put into ``best`` what the windows of one piece, given by item length, have in common with items."""
+        sums = np.cumsum(_bits(shingles[low:low + PIECE + max(starts)]), axis=0, dtype=np.int32)
+        sums = np.concatenate([np.zeros((1, sums.shape[1]), np.int32), sums])
+        for n_words, found in starts.items():
+            items, size, wanted = self.by_width[width][n_words], min(n_words, words) - width + 1, n_words - width + 1
+            step = 1 + PIECE * 64 // len(items.ids)
+            for part in (found[i:i + step] for i in range(0, len(found), step)):
+                # The similarity if all known shingles of a window were one item's.
+                known = np.minimum(so_far[part + size] - so_far[part], wanted)
+                at_most = known / (size + wanted - known)
+                useful = at_most > min(best[item_id][3] if item_id in best else 0.0 for item_id in items.ids)
+                part, at_most = part[useful], at_most[useful]
+                for window, item in items.near(sums[part - low + size] > sums[part - low]).tolist():
+                    item_id, start = items.ids[item], int(part[window])
+                    so_good = best[item_id][3] if item_id in best else 0.0
+                    if at_most[window] <= so_good:
+                        continue
+                    shared = (Counter(shingles[start:start + size].tolist()) & items.counts[item]).total()
+                    similarity = shared / (size + wanted - shared)
+                    if similarity * 100 >= PERCENT and similarity > so_good:
+                        best[item_id] = (item_id, start, min(n_words, words), similarity)
+
 
 def leak_finders(benchmark: DataFrame) -> list:
     """Functions of a text column that give its leaks, one for each part of ``benchmark`` (item_id, text)."""
@@ -143,7 +165,11 @@ def leak_finders(benchmark: DataFrame) -> list:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """One row for each document and item that leaks into it: ``docs`` without its text, and the window."""
+    """One row for each document and item that leaks into it: ``docs`` without its text, and the window.
+
+    The window's columns replace any named ``item_id``, ``start``, ``n_words`` or ``similarity``.
+    Repeated rows are each searched, and of equally similar windows the first is given.
+    """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "item_id", "start", "n_words", "similarity")]
     found = None
     for leaks in leak_finders(benchmark):
