@@ -33,7 +33,13 @@ def _apply(docs: DataFrame, columns: list[str], stage: Callable[[DataFrame], Dat
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules, weighted by their accuracy, find more likely good than bad; short ones too."""
-    return _apply(docs, ["text"], lambda texts: quality.judge_quality(quality.text_statistics(texts)).where(quality.likely_good()))
+    def good(texts: DataFrame) -> DataFrame:
+        # The statistics are read twice, to count all votes and to judge; written down, they are computed once.
+        path = run_dir(spark, "text-statistics")
+        quality.text_statistics(texts).write.parquet(path)
+        return quality.judge_quality(spark.read.parquet(path)).where(quality.likely_good())
+
+    return _apply(docs, ["text"], good)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
