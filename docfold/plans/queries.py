@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfold.operators import analysis, bulk, changes, documents, drift, feed, index, quality, search, stats, validation
+from docfold.operators import analysis, bulk, changes, documents, drift, feed, index, merging, quality, search, stats, validation
 from docfold.plans import jobs
 from docfold.plans.film_index import FilmIndex
 from docfold.session import cut_lineage, run_dir
@@ -244,6 +244,18 @@ def index_repair(spark: SparkSession, base: str) -> DataFrame:
     return actions
 
 
+def merge_duplicate_films(spark: SparkSession, base: str) -> DataFrame:
+    """Search documents with films entered more than once merged into one.
+
+    Their bulk index actions, and delete actions for the ids merged away, are written as request lines.
+    """
+    cat, root = _cat(spark, base), run_dir(spark, "merged-films")
+    docs = jobs.write_table(merging.merge_duplicate_films(cat, quality.probable_duplicate_films(cat)), f"{root}/documents")
+    bulk.write_ndjson(bulk.bulk_ndjson(docs.drop("merged_ids")), f"{root}/requests")
+    bulk.write_ndjson(bulk.delete_actions(docs.select(F.explode("merged_ids").alias("id"))), f"{root}/deletions")
+    return docs
+
+
 def deleted_documents(spark: SparkSession, base: str) -> DataFrame:
     """Indexed documents whose film was deleted according to the feed; their delete actions are written as bulk lines."""
     cat, root = _cat(spark, base), run_dir(spark, "deleted-documents")
