@@ -46,3 +46,16 @@ def test_upsert_builds_the_delta_once(spark, sf001):
     cat = Catalog(spark, sf001)
     plan = plan_of(upsert(cat.movie_index, canonical_documents(cat)))
     assert plan.count("movie_index.parquet") == plan.count("/film_work.parquet") == 1
+
+
+def test_full_load_moves_film_texts_by_film_only(spark, sf001):
+    """A film's text stands in the result once per person and genre; joining people last would shuffle all those copies."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = plan_of(queries.full_load_rows(spark, sf001))
+    finally:
+        spark.conf.set(setting, before)
+    joins = [line.split("SortMergeJoin ")[1] for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert len(joins) == 4 and joins[0].startswith("[id#") and joins[1].startswith("[id#")
