@@ -6,8 +6,11 @@ import datetime as dt
 import glob
 import json
 import os
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from docfold.operators import bulk as B
@@ -146,3 +149,16 @@ def test_only_whole_json_values_are_json(spark):
     bad = ['{"id":"a"} x', "{}{}", "{}, {}", "{}]", "{}}", "{", "", None]
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
     assert [r[0] for r in rows.select(is_json(F.col("t"))).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+def test_each_request_leaves_when_it_is_full(monkeypatch):
+    """A task never holds the requests of a whole batch of documents."""
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 2))
+    ids = [f"f{n}" for n in range(450)]
+    batch = pa.RecordBatch.from_pydict({"id": ids, "action": ["{}"] * 450, "document": ["{}"] * 449 + [None]})
+    pieces = [piece.to_pylist() for piece in B._packer(100, None)(iter([batch]))]
+    assert [len(piece) for piece in pieces] == [1] * 5
+    requests = [piece[0] for piece in pieces]
+    assert sum((r["ids"] for r in requests), []) == ids and [r["documents"] for r in requests] == [100] * 4 + [50]
+    assert [r["request_id"] for r in requests] == [(2 << 26) + n for n in range(5)]
+    assert requests[-1]["body"] == "{}\n{}\n" * 49 + "{}\n" and requests[-1]["bytes"] == len(requests[-1]["body"])
