@@ -21,6 +21,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,10 +128,10 @@ def fingerprint_likeness(a: str, b: str) -> float:
     return min(common, *lengths) / max(lengths)
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint(texts: pd.Series) -> pd.Series:
-    """Column function: the fingerprint of each text."""
-    return texts.fillna("").map(text_fingerprint)
+@F.arrow_udf(T.StringType())
+def fingerprint(texts: pa.Array) -> pa.Array:
+    """Column function: the fingerprint of each text.  Texts leave Arrow's memory one at a time."""
+    return pa.array([text_fingerprint(text.as_py() or "") for text in texts], pa.string())
 
 
 @F.pandas_udf(T.DoubleType())

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from docfold.llm.fingerprints import PrefixHashes, common_start, fingerprint, fingerprint_likeness, likeness, text_fingerprint
@@ -92,3 +94,13 @@ def test_fingerprints_as_columns(spark):
     found = rows.select(likeness(fingerprint("a"), fingerprint("b")), common_start("a", "b")).collect()
     assert [tuple(r) for r in found] == [(1.0, 0), (1.0, 4), (0.75, 2), (0.5, 1)]
     assert rows.limit(0).select(fingerprint("a")).count() == 0
+
+
+def test_texts_of_a_batch_are_read_one_at_a_time():
+    texts = pa.array([f"{n} made up for the test " * 4000 for n in range(200)] + [None])
+    tracemalloc.start()
+    found = fingerprint.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[3].as_py() == text_fingerprint(texts[3].as_py()) and found[200].as_py() == text_fingerprint("")
+    assert peak < texts.nbytes / 2
